@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from eventlake.operators import backfill, quality, refine, summary
 from eventlake.schemas import SERVING_SCHEMA, TOTAL_AMOUNT_TYPE
-from eventlake.sources.tables import read_table
+from eventlake.sources.tables import read_table, spread
 
 
 def _order_tables(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (
-        read_table(spark, tables, "orders"),
-        read_table(spark, tables, "lineitem"),
+        spread(read_table(spark, tables, "orders")),
+        spread(read_table(spark, tables, "lineitem")),
         read_table(spark, tables, "part"),
     )
 

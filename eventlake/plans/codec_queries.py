@@ -9,7 +9,7 @@ from eventlake.functions.codec import encode_event, event_fields, is_corrupt, pa
 from eventlake.operators.backfill import orders_to_events
 from eventlake.schemas import EVENT_FIELDS
 from eventlake.session import new_work_dir
-from eventlake.sources.tables import read_table, table_path
+from eventlake.sources.tables import read_table, spread, table_path
 from eventlake.sources.topic import DEFAULT_TOPIC, Topic, publish, read_topic
 
 MESSAGES = "order_event_messages"
@@ -27,14 +27,14 @@ def topic_scan(spark: SparkSession, tables: str) -> DataFrame:
 
 def decode_events(spark: SparkSession, tables: str) -> DataFrame:
     """Per message: its topic position and the eight decoded event fields (NULL where bad)."""
-    messages = read_topic(spark, message_topic(tables))
+    messages = spread(read_topic(spark, message_topic(tables)))
     parsed = messages.select("topic", "partition", "offset", parse_event(F.col("value")).alias("e"))
     return parsed.select("topic", "partition", "offset", *event_fields(F.col("e")))
 
 
 def corrupt_payload_capture(spark: SparkSession, tables: str) -> DataFrame:
     """Messages whose payload does not decode cleanly, with the raw bytes kept."""
-    messages = read_topic(spark, message_topic(tables))
+    messages = spread(read_topic(spark, message_topic(tables)))
     parsed = messages.select("*", parse_event(F.col("value")).alias("e"))
     return parsed.filter(is_corrupt(F.col("value"), F.col("e"))).select(
         "topic", "partition", "offset", "timestamp", F.col("value").alias("raw_payload")
@@ -76,7 +76,9 @@ def publish_events(spark: SparkSession, tables: str) -> DataFrame:
 def backfill_to_topic(spark: SparkSession, tables: str) -> DataFrame:
     """Backfill events from the order tables, publish them to a topic and read it back."""
     events = orders_to_events(
-        read_table(spark, tables, "orders"), read_table(spark, tables, "lineitem"), read_table(spark, tables, "part")
+        spread(read_table(spark, tables, "orders")),
+        spread(read_table(spark, tables, "lineitem")),
+        read_table(spark, tables, "part"),
     )
     return _published(spark, events, "backfill_to_topic")
 
