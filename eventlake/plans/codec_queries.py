@@ -85,6 +85,69 @@ def backfill_to_topic(spark: SparkSession, tables: str) -> DataFrame:
 
 # Reference SQL (DuckDB).
 
+_STRING_FIELDS = ("event_id", "event_type", "order_id", "customer_id", "product_id", "event_timestamp")
+
+
+def _json_field(name: str) -> str:
+    path = f"'$.{name}'"
+    kind = f"json_type(doc, {path})"
+    if name == "quantity":
+        value = f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(doc, {path})::VARCHAR AS INTEGER) END"
+    elif name == "unit_price":
+        value = (
+            f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+            f"THEN TRY_CAST(json_extract(doc, {path})::VARCHAR AS DECIMAL(10,2)) "
+            f"WHEN {kind} = 'VARCHAR' THEN TRY_CAST(doc ->> {path} AS DECIMAL(10,2)) END"
+        )
+    else:
+        value = (
+            f"CASE WHEN {kind} = 'VARCHAR' THEN doc ->> {path} "
+            f"WHEN {kind} <> 'NULL' THEN json_extract(doc, {path})::VARCHAR END"
+        )
+    return f"CASE WHEN is_object THEN {value} END AS {name}"
+
+
+# Messages as JSON documents: NULL, empty or undecodable payloads have no document.
+MESSAGE_DOCS_CTE = """
+docs AS (
+    SELECT topic, "partition", "offset", "timestamp", value,
+           CASE WHEN value IS NOT NULL AND octet_length(value) > 0 THEN TRY(decode(value)) END AS doc
+    FROM order_event_messages
+),
+parsed AS (SELECT * REPLACE (CASE WHEN json_valid(doc) THEN doc END AS doc) FROM docs),
+valid AS (SELECT *, coalesce(json_type(doc) = 'OBJECT', false) AS is_object FROM parsed),
+objs AS (SELECT * REPLACE (CASE WHEN is_object THEN doc END AS doc) FROM valid)
+"""
+
+DECODED_FIELDS = ",\n       ".join(_json_field(f) for f in EVENT_FIELDS)
+
+DECODE_EVENTS_SQL = f"""WITH {MESSAGE_DOCS_CTE}
+SELECT topic, "partition", "offset",
+       {DECODED_FIELDS}
+FROM objs
+"""
+
+_NUMERIC_TEXT_SQL = "'^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$'"
+
+CORRUPT_PAYLOAD_CAPTURE_SQL = f"""WITH {MESSAGE_DOCS_CTE},
+fields AS (
+    SELECT topic, "partition", "offset", "timestamp", value, is_object,
+           json_type(doc, '$.quantity') AS quantity_kind,
+           json_type(doc, '$.unit_price') AS price_kind,
+           doc ->> '$.unit_price' AS price_text,
+           {_json_field("quantity")},
+           {_json_field("unit_price")}
+    FROM objs
+)
+SELECT topic, "partition", "offset", "timestamp", value AS raw_payload
+FROM fields
+WHERE NOT is_object
+   OR (quantity_kind IS NOT NULL AND quantity_kind <> 'NULL' AND quantity IS NULL)
+   OR (price_kind IS NOT NULL AND price_kind <> 'NULL' AND unit_price IS NULL
+       AND NOT (price_kind IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                OR (price_kind = 'VARCHAR' AND regexp_full_match(price_text, {_NUMERIC_TEXT_SQL}))))
+"""
+
 TOPIC_SCAN_SQL = """
 SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType" FROM order_event_messages
 """

@@ -96,3 +96,16 @@ SELECT ingest_batch,
        count(*) FILTER (WHERE NOT {_ITEM})::BIGINT AS n_item_failed
 FROM bronze_order_events GROUP BY ingest_batch
 """
+
+DEDUP_QUARANTINE_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY ingest_batch, event_id
+        ORDER BY event_type ASC NULLS LAST, order_id ASC NULLS LAST, customer_id ASC NULLS LAST,
+                 product_id ASC NULLS LAST, quantity ASC NULLS LAST, unit_price ASC NULLS LAST,
+                 event_timestamp ASC NULLS LAST) AS rn
+    FROM ({INVALID_EVENTS_SQL}) WHERE event_id IS NOT NULL
+) WHERE rn = 1
+UNION ALL
+SELECT * FROM ({INVALID_EVENTS_SQL}) WHERE event_id IS NULL
+"""
