@@ -14,7 +14,7 @@ from eventlake.schemas import GOLD_SCHEMA, SERVING_SCHEMA, TOTAL_AMOUNT_TYPE, co
 
 # Above this many orders in a merge's deltas, the merge shuffles both sides
 # instead of broadcasting the deltas.
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
 
 
 def is_finished_file(path_col: str = "source_file"):
@@ -143,7 +143,7 @@ def merge_additive(
     do not depend on how deltas were split into batches.
 
     When the deltas hold at most ``broadcast_max_rows`` orders (``n_deltas``,
-    counted by the caller, or counted here), they are broadcast: the serving
+    an upper bound from the caller, or counted here), they are broadcast: the serving
     table is scanned in place, with no shuffle of its rows. Larger deltas use
     a shuffled full outer join on ``order_id``.
     """

@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventlake.sources.fs import FileSystem
@@ -23,6 +24,17 @@ from eventlake.sources.fs import FileSystem
 _PREFIX = "v="
 
 
+def write_counted(df: DataFrame, path: str) -> int:
+    """Write ``df`` as Parquet and return how many rows were written.
+
+    The count is observed during the write job itself, so the data is
+    computed once, without caching it or running a separate count.
+    """
+    seen = Observation(f"rows-{uuid.uuid4().hex[:8]}")
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return int(seen.get["rows"])
+
+
 class ConcurrentCommitError(RuntimeError):
     """Another writer published the same version first."""
 
@@ -55,16 +67,26 @@ class VersionedSnapshot:
             raise FileNotFoundError(f"no snapshot under {self.root}")
         return self.spark.read.schema(self.tables[name]).parquet(f"{self._dir(version)}/{name}")
 
-    def commit(self, frames: dict[str, DataFrame]) -> int:
-        """Write all tables as the next version and publish them together."""
+    def commit(self, frames: dict[str, DataFrame], unless_empty: str | None = None) -> int | None:
+        """Write all tables as the next version and publish them together.
+
+        With ``unless_empty``, nothing is published (and None returned) when
+        that table turns out to have no rows; the rows are counted while
+        they are written.
+        """
         missing = set(self.tables) - set(frames)
         if missing:
             raise ValueError(f"a commit needs every table; missing {sorted(missing)}")
         current = self.current()
         version = 0 if current is None else current + 1
         pending = f"{self.root}/_pending-{uuid.uuid4().hex}"
+        self.last_counts = {}
         for name, schema in self.tables.items():
-            frames[name].select(*[f.name for f in schema.fields]).write.parquet(f"{pending}/{name}")
+            out = frames[name].select(*[f.name for f in schema.fields])
+            self.last_counts[name] = write_counted(out, f"{pending}/{name}")
+        if unless_empty is not None and self.last_counts[unless_empty] == 0:
+            self.fs.delete(pending)
+            return None
         self.fs.mkdirs(self.root)
         if not self.fs.rename(pending, self._dir(version)):
             raise ConcurrentCommitError(f"version {version} of {self.root} already exists")

@@ -102,20 +102,18 @@ def silver_batch(silver_path: str, quarantine_path: str, clock: Column | None =
 
     Invalid rows, deduplicated per landed batch (NULL ids all kept), go to
     Quarantine; valid rows, deduplicated and enriched, go to Silver.
-    Validation precedes dedup, so one event id can reach both. The batch is
-    cached once for its two outputs. ``after_quarantine`` is called between
+    Validation precedes dedup, so one event id can reach both. Each output
+    reads the micro-batch's files again (with the filter pushed into the
+    scan) rather than caching them. ``after_quarantine`` is called between
     the two publishes (used to rehearse a crash there).
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        cached = batch.select(*columns(BRONZE_SCHEMA)).persist()
-        try:
-            publish_batch(dedup_keep_null_keys(invalid_events(cached)), quarantine_path, batch_id)
-            if after_quarantine is not None:
-                after_quarantine(batch_id)
-            publish_batch(silver_transform(valid_events(cached), clock=clock), silver_path, batch_id)
-        finally:
-            cached.unpersist()
+        rows = batch.select(*columns(BRONZE_SCHEMA))
+        publish_batch(dedup_keep_null_keys(invalid_events(rows)), quarantine_path, batch_id)
+        if after_quarantine is not None:
+            after_quarantine(batch_id)
+        publish_batch(silver_transform(valid_events(rows), clock=clock), silver_path, batch_id)
 
     return run
 
@@ -181,17 +179,14 @@ def gold_batch(gold_path: str) -> BatchFn:
     def run(batch: DataFrame, micro_batch: int) -> None:
         spark = batch.sparkSession
         ids = GoldBatchIds(spark, gold_path)
-        cached = batch.select(*columns(SILVER_SCHEMA)).persist()
-        try:
-            landed = [r[0] for r in cached.select("ingest_batch").distinct().orderBy("ingest_batch").collect()]
-            if not landed:
-                return
-            first = ids.first_id(micro_batch)
-            mapping = {b: first + i for i, b in enumerate(landed)}
-            publish_batch(gold_deltas(cached, mapping), gold_path, micro_batch)
-            ids.record(micro_batch, first, [int(b) for b in landed])
-        finally:
-            cached.unpersist()
+        rows = batch.select(*columns(SILVER_SCHEMA))
+        landed = [r[0] for r in rows.select("ingest_batch").distinct().orderBy("ingest_batch").collect()]
+        if not landed:
+            return
+        first = ids.first_id(micro_batch)
+        mapping = {b: first + i for i, b in enumerate(landed)}
+        publish_batch(gold_deltas(rows, mapping), gold_path, micro_batch)
+        ids.record(micro_batch, first, [int(b) for b in landed])
 
     return run
 
