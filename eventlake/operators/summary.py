@@ -38,8 +38,13 @@ def order_summary(df: DataFrame, group: tuple[str, ...] = ()) -> DataFrame:
 
 
 def latest_value(value: str, order_col: str):
-    """The value from the row with the highest ``order_col``; ties go to the largest value."""
-    return F.max_by(F.col(value), F.struct(F.col(order_col), F.col(value)))
+    """The value from the row with the highest ``order_col``; ties go to the smallest value.
+
+    The smallest value among ties matches ``order_summary``'s pick within a
+    batch, so merging per-batch deltas and summing in one pass agree.
+    """
+    latest_first = F.coalesce(-F.col(order_col).cast("bigint"), F.lit(2**63 - 1))
+    return F.min_by(F.col(value), F.struct(latest_first, F.col(value)))
 
 
 def tag_batch_id(df: DataFrame, batch_id: int) -> DataFrame:
@@ -52,7 +57,7 @@ def order_totals(df: DataFrame, order_col: str = "ingest_batch") -> DataFrame:
 
     The customer is one seen in the order's latest ``order_col`` value, as an
     additive merge of per-batch deltas would leave it; among several there,
-    the largest, so reruns agree.
+    the smallest, so reruns agree.
     """
     return (
         item_events(df)

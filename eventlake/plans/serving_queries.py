@@ -186,7 +186,7 @@ MERGE_ADDITIVE_SQL = f"""WITH {FINISHED_GOLD_CTE},
 top AS (SELECT order_id, max(batch_id) AS top_batch FROM pending GROUP BY order_id),
 deltas AS (
     SELECT p.order_id,
-           max(p.customer_id) FILTER (WHERE p.batch_id = t.top_batch) AS customer_id,
+           min(p.customer_id) FILTER (WHERE p.batch_id = t.top_batch) AS customer_id,
            sum(p.total_items) AS items,
            sum(p.total_amount) AS amount
     FROM pending p JOIN top t ON p.order_id = t.order_id GROUP BY p.order_id
@@ -213,7 +213,7 @@ ORDERED_SUMMARY_SQL = (
 _SILVER_TOTALS = """
 top AS (SELECT order_id, max(ingest_batch) AS top_batch FROM items GROUP BY order_id)
 SELECT i.order_id,
-       max(i.customer_id) FILTER (WHERE i.ingest_batch = t.top_batch) AS customer_id,
+       min(i.customer_id) FILTER (WHERE i.ingest_batch = t.top_batch) AS customer_id,
        CAST(sum(i.quantity) AS BIGINT) AS total_items,
        CAST(sum(i.line_amount) AS DECIMAL(38,2)) AS total_amount
 FROM items i JOIN top t ON i.order_id = t.order_id GROUP BY i.order_id
