@@ -147,6 +147,14 @@ class GoldBatchIds:
         return f"{self.folder}/{int(micro_batch):010d}.json"
 
     def first_id(self, micro_batch: int) -> int:
+        """The first free id for ``micro_batch``: the previous record's ``next_id``.
+
+        The previous micro-batch's record is read directly; the folder is
+        listed only when that one is missing (it held no rows).
+        """
+        previous = self._file(micro_batch - 1)
+        if micro_batch > 0 and self.fs.exists(previous):
+            return json.loads(self.fs.read_text(previous))["next_id"]
         earlier = [n for n in self.fs.list_names(self.folder) if n.endswith(".json")
                    and int(n.split(".")[0]) < micro_batch]
         if not earlier:
