@@ -49,3 +49,28 @@ def test_tag_batch_id_is_bigint(spark):
     df = summary.tag_batch_id(_silver_rows(spark, [("a", ITEM, "O1", "C", 1, None, 0)]), 7)
     assert df.schema["batch_id"].dataType.simpleString() == "bigint"
     assert df.first().batch_id == 7
+
+
+def test_hot_order_and_hot_event_id_match_brute_force(spark):
+    import pandas as pd
+
+    from eventlake.operators import dedup
+
+    rows = []
+    for i in range(30_000):
+        if i % 3 == 0:
+            order, event_id = "ORD-HOT", "EVT-RESENT"
+        else:
+            order, event_id = f"ORD-{i % 997}", f"EVT-{i}"
+        rows.append((event_id, ITEM, order, f"CUST-{i % 5}", 1 + i % 4, Decimal("1.25"), i % 7))
+    df = _silver_rows(spark, rows).repartition(16)
+    got = {r.order_id: (r.customer_id, r.total_items, r.total_amount) for r in summary.order_summary(df).collect()}
+    pdf = pd.DataFrame(rows, columns=["event_id", "event_type", "order_id", "customer_id", "quantity",
+                                      "line_amount", "ingest_batch"])
+    want = pdf.groupby("order_id").agg(customer_id=("customer_id", "min"), total_items=("quantity", "sum"),
+                                       total_amount=("line_amount", "sum"))
+    assert got == {o: (r.customer_id, int(r.total_items), r.total_amount) for o, r in want.iterrows()}
+    kept = dedup.first_seen(df).filter("event_id = 'EVT-RESENT'").collect()
+    assert len(kept) == 1 and kept[0].ingest_batch == 0
+    per_batch = dedup.dedup_within_batch(df).filter("event_id = 'EVT-RESENT'").count()
+    assert per_batch == pdf[pdf.event_id == "EVT-RESENT"].ingest_batch.nunique()
