@@ -4,7 +4,7 @@ Commit protocols need a few metadata operations (exists, list, atomic
 rename, tiny marker files) that the DataFrame API does not offer. They go
 through the session's Hadoop configuration so the same code works on local
 disk, HDFS or any Hadoop-compatible store. Only names and a few bytes pass
-through the driver; data never does.
+through the Spark driver; data never does.
 """
 
 from __future__ import annotations

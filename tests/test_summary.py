@@ -12,7 +12,7 @@ def _silver_rows(spark, rows):
     return spark.createDataFrame(rows, schema)
 
 
-def test_reference_order_summary(spark):
+def test_two_item_events_summarise_to_one_order(spark):
     df = _silver_rows(spark, [
         ("event-1", ITEM, "ORD-1000", "CUST-100", 2, Decimal("10.50"), 0),
         ("event-2", ITEM, "ORD-1000", "CUST-100", 3, Decimal("20.00"), 0),
