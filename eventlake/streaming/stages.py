@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.functions.codec import event_fields, parse_event
-from eventlake.operators.dedup import dedup_keep_null_keys
+from eventlake.operators.dedup import dedup_keep_null_keys, first_seen, unseen_in
 from eventlake.operators.quality import invalid_events, valid_events
 from eventlake.operators.refine import silver_transform
 from eventlake.operators.summary import item_events, order_summary
 from eventlake.schemas import BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA, columns
 from eventlake.sources.fs import FileSystem
-from eventlake.sources.layers import read_layer_stream
+from eventlake.sources.layers import read_layer, read_layer_stream
 from eventlake.sources.topic import Topic, read_topic_stream
 from eventlake.streaming.publish import bind_checkpoint, publish_batch
 
@@ -96,16 +96,34 @@ def start_bronze(spark: SparkSession, topic: Topic, bronze_path: str, checkpoint
 
 # Silver ---------------------------------------------------------------------------------
 
+def first_time_events(silver_rows: DataFrame, silver_path: str) -> DataFrame:
+    """Silver rows of one micro-batch whose event id is new to the whole table.
+
+    Within the micro-batch the lowest landed batch wins; ids already
+    published to ``silver_path`` by earlier micro-batches are dropped with an
+    anti join. Exact, with a cost that grows with Silver's history.
+    """
+    spark = silver_rows.sparkSession
+    fresh = first_seen(silver_rows)
+    if not FileSystem(spark, silver_path).exists(silver_path):
+        return fresh
+    earlier = read_layer(spark, silver_path, SILVER_SCHEMA)
+    return unseen_in(fresh, earlier)
+
+
 def silver_batch(silver_path: str, quarantine_path: str, clock: Column | None = None,
-                 after_quarantine: Callable[[int], None] | None = None) -> BatchFn:
+                 after_quarantine: Callable[[int], None] | None = None,
+                 table_scope: bool = False) -> BatchFn:
     """Batch function of the Silver stage.
 
     Invalid rows, deduplicated per landed batch (NULL ids all kept), go to
     Quarantine; valid rows, deduplicated and enriched, go to Silver.
     Validation precedes dedup, so one event id can reach both. Each output
     reads the micro-batch's files again (with the filter pushed into the
-    scan) rather than caching them. ``after_quarantine`` is called between
-    the two publishes (used to rehearse a crash there).
+    scan) rather than caching them. With ``table_scope``, an event already
+    in Silver is not written again (see ``first_time_events``).
+    ``after_quarantine`` is called between the two publishes (used to
+    rehearse a crash there).
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -113,7 +131,10 @@ def silver_batch(silver_path: str, quarantine_path: str, clock: Column | None =
         publish_batch(dedup_keep_null_keys(invalid_events(rows)), quarantine_path, batch_id)
         if after_quarantine is not None:
             after_quarantine(batch_id)
-        publish_batch(silver_transform(valid_events(rows), clock=clock), silver_path, batch_id)
+        silver = silver_transform(valid_events(rows), clock=clock)
+        if table_scope:
+            silver = first_time_events(silver, silver_path)
+        publish_batch(silver, silver_path, batch_id)
 
     return run
 
@@ -122,10 +143,10 @@ def start_silver(spark: SparkSession, bronze_path: str, silver_path: str, quaran
                  checkpoint: str, trigger: Trigger = Trigger(), clock: Column | None = None,
                  max_files_per_trigger: int | None = None,
                  after_quarantine: Callable[[int], None] | None = None,
-                 name: str | None = None) -> StreamingQuery:
+                 name: str | None = None, table_scope: bool = False) -> StreamingQuery:
     """Tail Bronze under its fixed schema and route each micro-batch to Silver and Quarantine."""
     stream = read_layer_stream(spark, bronze_path, BRONZE_SCHEMA, max_files_per_trigger)
-    fn = silver_batch(silver_path, quarantine_path, clock, after_quarantine)
+    fn = silver_batch(silver_path, quarantine_path, clock, after_quarantine, table_scope)
     return _start(stream, fn, checkpoint, [silver_path, quarantine_path], trigger, name)
 
 
