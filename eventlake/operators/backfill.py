@@ -30,7 +30,8 @@ UNKNOWN_DAY = "1970-01-01"
 
 
 def _day(ts_col: str):
-    return F.coalesce(F.date_format(F.col(ts_col), "yyyy-MM-dd"), F.lit(UNKNOWN_DAY))
+    """The order's calendar date as YYYY-MM-DD, independent of the session time zone."""
+    return F.coalesce(F.to_date(F.col(ts_col)).cast("string"), F.lit(UNKNOWN_DAY))
 
 
 def _iso(day, time_of_day: str):
