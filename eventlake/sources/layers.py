@@ -47,6 +47,19 @@ def read_gold_files(spark: SparkSession, gold_path: str) -> DataFrame:
     return df.select(*columns(GOLD_SCHEMA), rel.alias("source_file"))
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
+    """Integer values of the ``<column>=<value>`` folders directly under ``path``, from the listing alone."""
+    prefix = f"{column}="
+    names = FileSystem(spark, path).list_names(path, dirs_only=True)
+    return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].lstrip("-").isdigit())
+
+
+def has_finished_files(spark: SparkSession, folder: str) -> bool:
+    """True when a folder directly holds at least one finished ``*.parquet`` data file."""
+    names = FileSystem(spark, folder).list_names(folder)
+    return any(n.endswith(".parquet") and not n.startswith(("_", ".")) for n in names)
+
+
 def profile(df: DataFrame, layer: str) -> DataFrame:
     """Row count and schema text of one layer as a one-row table."""
     return df.agg(F.count(F.lit(1)).alias("n_rows")).select(

@@ -24,14 +24,17 @@ from eventlake.sources.fs import FileSystem
 _PREFIX = "v="
 
 
-def write_counted(df: DataFrame, path: str) -> int:
-    """Write ``df`` as Parquet and return how many rows were written.
+def write_counted(df: DataFrame, path: str, partition_by: str | None = None) -> int:
+    """Write ``df`` as Parquet (optionally partitioned) and return how many rows were written.
 
     The count is observed during the write job itself, so the data is
     computed once, without caching it or running a separate count.
     """
     seen = Observation(f"rows-{uuid.uuid4().hex[:8]}")
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
     return int(seen.get["rows"])
 
 

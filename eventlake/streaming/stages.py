@@ -31,7 +31,7 @@ from eventlake.schemas import BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA, columns
 from eventlake.sources.fs import FileSystem
 from eventlake.sources.layers import read_layer, read_layer_stream
 from eventlake.sources.topic import Topic, read_topic_stream
-from eventlake.streaming.publish import bind_checkpoint, publish_batch
+from eventlake.streaming.publish import bind_checkpoint, publish_batch, publish_partitions
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -196,13 +196,20 @@ def gold_deltas(batch: DataFrame, landed_ids: dict[int, int]) -> DataFrame:
         [(int(k), int(v)) for k, v in landed_ids.items()], "ingest_batch bigint, batch_id bigint"
     )
     deltas = order_summary(batch, group=("ingest_batch",))
-    return deltas.join(F.broadcast(mapping), "ingest_batch").select(*columns(GOLD_SCHEMA))
+    tagged = deltas.join(F.broadcast(mapping), "ingest_batch").select(*columns(GOLD_SCHEMA))
+    # Range-partitioned on (batch, order) over every core: each Gold batch folder gets few
+    # files, neighbouring batches share a task, one large batch is still split across tasks by
+    # order range, and the explicit count keeps small outputs from collapsing into one writer.
+    return tagged.repartitionByRange(spark.sparkContext.defaultParallelism, "batch_id", "order_id")
 
 
 def gold_batch(gold_path: str) -> BatchFn:
     """Batch function of the Gold stage: order deltas per landed Silver batch, appended to Gold.
 
-    A micro-batch without item events writes nothing, so ids have gaps.
+    Gold is partitioned by ``batch_id``: each Gold batch is its own
+    ``batch_id=N`` folder, published once and whole, so the loader finds
+    pending batches from the folder names and reads only their files. A
+    batch without item events writes nothing, so ids have gaps.
     """
 
     def run(batch: DataFrame, micro_batch: int) -> None:
@@ -214,7 +221,7 @@ def gold_batch(gold_path: str) -> BatchFn:
             return
         first = ids.first_id(micro_batch)
         mapping = {b: first + i for i, b in enumerate(landed)}
-        publish_batch(gold_deltas(rows, mapping), gold_path, micro_batch)
+        publish_partitions(gold_deltas(rows, mapping), gold_path, "batch_id", micro_batch)
         ids.record(micro_batch, first, [int(b) for b in landed])
 
     return run
