@@ -25,13 +25,18 @@ _PREFIX = "v="
 
 
 def write_counted(df: DataFrame, path: str, partition_by: str | None = None) -> int:
-    """Write ``df`` as Parquet (optionally partitioned) and return how many rows were written.
+    """Write ``df`` as Parquet (optionally partitioned) into a hidden, not yet published
+    folder and return how many rows were written.
 
     The count is observed during the write job itself, so the data is
     computed once, without caching it or running a separate count.
     """
     seen = Observation(f"rows-{uuid.uuid4().hex[:8]}")
-    writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write
+    # Every caller writes to a hidden folder that is published only after the job succeeded,
+    # so task outputs may be committed in parallel (a failed job leaves only that folder).
+    writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.option(
+        "mapreduce.fileoutputcommitter.algorithm.version", "2"
+    )
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
