@@ -230,7 +230,13 @@ def gold_batch(gold_path: str) -> BatchFn:
 def start_gold(spark: SparkSession, silver_path: str, gold_path: str, checkpoint: str,
                trigger: Trigger = Trigger(), max_files_per_trigger: int | None = None,
                name: str | None = None) -> StreamingQuery:
-    """Tail Silver under its fixed schema and append per-batch order deltas to Gold."""
+    """Tail Silver under its fixed schema and append per-batch order deltas to Gold.
+
+    Silver publishes each micro-batch as one folder that appears at once, so
+    an uncapped trigger never splits a landed batch. A ``max_files_per_trigger``
+    cap may split one across two micro-batches, which then gives it two Gold
+    ids; totals stay right, but the one-id-per-landed-batch mapping does not.
+    """
     stream = read_layer_stream(spark, silver_path, SILVER_SCHEMA, max_files_per_trigger)
     return _start(stream, gold_batch(gold_path), checkpoint, [gold_path], trigger, name)
 
