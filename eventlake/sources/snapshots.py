@@ -8,7 +8,8 @@ A crash before the rename leaves only a hidden folder that readers never see.
 The design assumes a single writer per snapshot root and a file system with
 atomic directory rename (local disk, HDFS); on object stores without it,
 this class is the one piece to swap for a transactional table format.
-Old versions are kept; pruning them is left to the operator.
+Old versions are kept; pruning them is left to the operator. The serving
+store builds on this with hash buckets of its totals (``sources/serving.py``).
 """
 
 from __future__ import annotations
