@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.codec import parse_event
 from eventlake.functions.timeparse import parse_event_time
-from eventlake.schemas import ITEM_EVENT
+from eventlake.operators import quality
+from eventlake.plans.loader import load_gold
+from eventlake.schemas import ITEM_EVENT, SERVING_SCHEMA, columns
+from eventlake.session import new_work_dir
+from eventlake.sources.serving import ServingStore
 from eventlake.sources.tables import read_table, spread
 
 # Lifecycle steps in the order an order goes through them.
@@ -88,6 +92,49 @@ def event_lag_report(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def quarantine_rule_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day of event time and failed rule: quarantined Bronze rows, to spot producer regressions.
+
+    A row failing several rules counts once under each; rows whose time does
+    not parse fall under a NULL day.
+    """
+    bronze = read_table(spark, tables, "bronze_order_events")
+    failed = quality.quarantine_with_reasons(bronze).select(
+        F.to_date(parse_event_time(F.col("event_timestamp"))).alias("event_day"),
+        F.explode("failed_rules").alias("rule"),
+    )
+    return failed.groupBy("event_day", "rule").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def serving_version_diff(spark: SparkSession, tables: str) -> DataFrame:
+    """Orders whose served totals one incremental load changed, with before and after values.
+
+    The served table and ledger are published as a version, all pending Gold
+    batches are loaded as the next one, and the two versions are compared
+    with a full outer join on order id (new orders have no before values).
+    """
+    store = ServingStore(spark, f"{new_work_dir(spark, 'serving_version_diff')}/serving")
+    before_version = store.publish(read_table(spark, tables, "order_summary_served"),
+                                   read_table(spark, tables, "merged_batches"))
+    load_gold(spark, read_table(spark, tables, "gold_order_deltas"), store)
+    before = store.summary(before_version).select(*[F.col(c).alias(f"before_{c}") for c in columns(SERVING_SCHEMA)])
+    after = store.summary().select(*[F.col(c).alias(f"after_{c}") for c in columns(SERVING_SCHEMA)])
+    joined = after.join(before, F.col("after_order_id") == F.col("before_order_id"), "full_outer")
+    changed = (
+        F.col("before_order_id").isNull()
+        | F.col("after_order_id").isNull()
+        | ~F.col("before_customer_id").eqNullSafe(F.col("after_customer_id"))
+        | ~F.col("before_total_items").eqNullSafe(F.col("after_total_items"))
+        | ~F.col("before_total_amount").eqNullSafe(F.col("after_total_amount"))
+    )
+    return joined.filter(changed).select(
+        F.coalesce("after_order_id", "before_order_id").alias("order_id"),
+        "before_customer_id", "after_customer_id",
+        "before_total_items", "after_total_items",
+        "before_total_amount", "after_total_amount",
+    )
+
+
 # Reference SQL (DuckDB) for the lifecycle status, whose result is exact.
 
 ORDER_LIFECYCLE_STATUS_SQL = """
@@ -113,3 +160,28 @@ SELECT order_id,
        OR coalesce(t2 < t1, false) OR coalesce(t3 < t1, false) OR coalesce(t3 < t2, false) AS steps_out_of_order
 FROM per_order
 """
+
+QUARANTINE_RULE_TREND_SQL = """
+WITH invalid AS (
+    SELECT event_timestamp,
+           list_filter([
+               CASE WHEN NOT (event_id IS NOT NULL AND order_id IS NOT NULL AND customer_id IS NOT NULL
+                              AND event_timestamp IS NOT NULL) THEN 'required_fields' END,
+               CASE WHEN NOT coalesce(event_type IN ('order_created', 'order_item_added', 'payment_completed',
+                                                     'order_shipped', 'order_delivered'), false)
+                    THEN 'event_type_allowed' END,
+               CASE WHEN event_type IS NOT DISTINCT FROM 'order_item_added'
+                         AND NOT (product_id IS NOT NULL AND coalesce(quantity > 0, false)
+                                  AND coalesce(unit_price > 0, false)) THEN 'item_fields' END
+           ], lambda x: x IS NOT NULL) AS rules
+    FROM bronze_order_events
+)
+SELECT CAST(CASE WHEN regexp_full_match(event_timestamp,
+                      '[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?)?')
+            THEN TRY_CAST(CASE WHEN length(event_timestamp) = 10 THEN event_timestamp || 'T00:00:00Z'
+                               WHEN regexp_matches(event_timestamp, '(Z|[+-][0-9]{2}:[0-9]{2})$') THEN event_timestamp
+                               ELSE event_timestamp || 'Z' END AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS DATE) AS event_day,
+       rule, CAST(count(*) AS BIGINT) AS n_rows
+FROM (SELECT event_timestamp, unnest(rules) AS rule FROM invalid WHERE len(rules) > 0)
+GROUP BY ALL
+"""

@@ -75,3 +75,18 @@ def test_gold_batch_slice_is_the_smallest_pending_batch(spark, data_root):
     rows = serving_queries.gold_batch_slice(spark, tables)
     assert rows.count() > 0
     assert {r.batch_id for r in rows.collect()} == {smallest}
+
+
+def test_serving_version_diff_lists_exactly_the_changed_orders(spark, data_root):
+    from eventlake.plans import monitor_queries
+
+    tables = f"{data_root}/sf0.01"
+    diff = monitor_queries.serving_version_diff(spark, tables)
+    served = read_table(spark, tables, "order_summary_served").select(*[f.name for f in SERVING_SCHEMA.fields])
+    loaded = serving_queries.incremental_load(spark, tables)
+    changed = {r.order_id for r in loaded.exceptAll(served).collect()}
+    assert {r.order_id for r in diff.collect()} == changed
+    after = {r.order_id: (r.after_customer_id, r.after_total_items, r.after_total_amount) for r in diff.collect()}
+    for r in loaded.collect():
+        if r.order_id in after:
+            assert after[r.order_id] == (r.customer_id, r.total_items, r.total_amount)
