@@ -135,6 +135,33 @@ def serving_version_diff(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def late_item_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Silver item events whose event time is after their order's first shipment or delivery.
+
+    Per-order step times are aggregated first (combined map-side) and joined
+    back to the item events on ``order_id``; a standing order with a large
+    share of the items is split across tasks by adaptive skew-join handling
+    instead of landing in one window partition.
+    """
+    silver = read_table(spark, tables, "silver_order_events")
+    steps = silver.groupBy("order_id").agg(
+        F.min(F.when(F.col("event_type") == "order_shipped", F.col("event_timestamp"))).alias("shipped_at"),
+        F.min(F.when(F.col("event_type") == "order_delivered", F.col("event_timestamp"))).alias("delivered_at"),
+    )
+    closed = steps.withColumn("closed_at", F.least("shipped_at", "delivered_at")).filter(
+        F.col("closed_at").isNotNull()
+    )
+    items = silver.filter(F.col("event_type") == ITEM_EVENT).select(
+        "order_id", "event_id", "ingest_batch", "event_timestamp", "quantity", "line_amount"
+    )
+    late = items.join(closed, "order_id").filter(F.col("event_timestamp") > F.col("closed_at"))
+    lag = (F.unix_micros(F.col("event_timestamp")) - F.unix_micros(F.col("closed_at"))) / F.lit(1_000_000)
+    return late.select(
+        "order_id", "event_id", "ingest_batch", "event_timestamp", "shipped_at", "delivered_at",
+        lag.cast("double").alias("lag_seconds"), "quantity", "line_amount",
+    )
+
+
 # Reference SQL (DuckDB) for the lifecycle status, whose result is exact.
 
 ORDER_LIFECYCLE_STATUS_SQL = """
@@ -185,3 +212,18 @@ SELECT CAST(CASE WHEN regexp_full_match(event_timestamp,
 FROM (SELECT event_timestamp, unnest(rules) AS rule FROM invalid WHERE len(rules) > 0)
 GROUP BY ALL
 """
+
+LATE_ITEM_REPORT_SQL = """
+WITH steps AS (
+    SELECT order_id,
+           min(event_timestamp) FILTER (WHERE event_type = 'order_shipped') AS shipped_at,
+           min(event_timestamp) FILTER (WHERE event_type = 'order_delivered') AS delivered_at
+    FROM silver_order_events GROUP BY order_id
+),
+closed AS (SELECT *, least(shipped_at, delivered_at) AS closed_at FROM steps WHERE least(shipped_at, delivered_at) IS NOT NULL)
+SELECT i.order_id, i.event_id, i.ingest_batch, i.event_timestamp, c.shipped_at, c.delivered_at,
+       CAST((epoch_us(i.event_timestamp) - epoch_us(c.closed_at)) / 1000000 AS DOUBLE) AS lag_seconds,
+       i.quantity, i.line_amount
+FROM silver_order_events i JOIN closed c ON i.order_id = c.order_id
+WHERE i.event_type = 'order_item_added' AND i.event_timestamp > c.closed_at
+"""
