@@ -21,6 +21,11 @@ STEPS = ("order_created", "payment_completed", "order_shipped", "order_delivered
 LAG_QUANTILES = (0.5, 0.95, 0.99)
 
 
+def utc_day(ts):
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86_400)).cast("int"))
+
+
 def order_lifecycle_status(spark: SparkSession, tables: str) -> DataFrame:
     """Per order in Silver: which lifecycle steps were seen, the furthest one, item events,
     and whether a later step carries an earlier event time than a step before it.
@@ -60,14 +65,14 @@ def order_lifecycle_status(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def event_lag_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Per day of message time: messages, messages with a parsable event time, and quantiles
+    """Per UTC day of message time: messages, messages with a parsable event time, and quantiles
     of the lag from event time to message time in seconds (negative lag is clock skew).
 
     Quantiles come from ``percentile_approx`` sketches merged map-side.
     """
     messages = spread(read_table(spark, tables, "order_event_messages"))
     decoded = messages.select(
-        F.to_date(F.col("timestamp")).alias("message_day"),
+        utc_day(F.col("timestamp")).alias("message_day"),
         F.col("timestamp"),
         parse_event(F.col("value")).alias("e"),
     ).select("message_day", "timestamp", parse_event_time(F.col("e.event_timestamp")).alias("event_time"))
@@ -93,14 +98,14 @@ def event_lag_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def quarantine_rule_trend(spark: SparkSession, tables: str) -> DataFrame:
-    """Per day of event time and failed rule: quarantined Bronze rows, to spot producer regressions.
+    """Per UTC day of event time and failed rule: quarantined Bronze rows, to spot producer regressions.
 
     A row failing several rules counts once under each; rows whose time does
     not parse fall under a NULL day.
     """
     bronze = read_table(spark, tables, "bronze_order_events")
     failed = quality.quarantine_with_reasons(bronze).select(
-        F.to_date(parse_event_time(F.col("event_timestamp"))).alias("event_day"),
+        utc_day(parse_event_time(F.col("event_timestamp"))).alias("event_day"),
         F.explode("failed_rules").alias("rule"),
     )
     return failed.groupBy("event_day", "rule").agg(F.count(F.lit(1)).alias("n_rows"))
