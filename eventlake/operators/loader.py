@@ -75,8 +75,9 @@ def rows_of_batches(rows: DataFrame, batch_ids: list[int]) -> DataFrame:
     """Rows of the listed batches.
 
     Batch ids are few (one per micro-batch), so they travel as a literal IN
-    list: the filter reaches the Parquet scan and prunes ``batch_id=``
-    partitions of a Gold folder before any file is opened.
+    list: the filter reaches the Parquet scan, where row-group statistics skip
+    other batches (a Gold folder is also pruned by folder, see
+    ``read_gold_files``).
     """
     if not batch_ids:
         return rows.limit(0)

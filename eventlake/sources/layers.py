@@ -31,15 +31,23 @@ def read_layer_stream(
     return reader.parquet(path).select(*columns(schema))
 
 
-def read_gold_files(spark: SparkSession, gold_path: str) -> DataFrame:
+# Partition column of the Gold folder: one ``gold_batch=N`` folder per Gold batch.
+GOLD_PARTITION = "gold_batch"
+
+
+def read_gold_files(spark: SparkSession, gold_path: str, batches: list[int] | None = None) -> DataFrame:
     """Gold rows with ``source_file``, the holding file's path relative to the Gold folder.
 
     Only ``*.parquet`` files are read, and Spark's listing already skips
-    ``_temporary`` attempts and names starting with ``_`` or ``.``.
+    ``_temporary`` attempts and names starting with ``_`` or ``.``. With
+    ``batches``, only those ``gold_batch=N`` folders are read (partition
+    pruning, no other file is opened).
     """
     fs = FileSystem(spark, gold_path)
     prefix = fs.qualify(gold_path).rstrip("/") + "/"
     df = spark.read.schema(GOLD_SCHEMA).option("pathGlobFilter", "*.parquet").parquet(gold_path)
+    if batches is not None:
+        df = df.filter(F.col(GOLD_PARTITION).isin([int(b) for b in batches]))
     rel = F.when(
         F.col("_metadata.file_path").startswith(prefix),
         F.expr(f"substr(_metadata.file_path, {len(prefix) + 1})"),

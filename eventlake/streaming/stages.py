@@ -29,7 +29,7 @@ from eventlake.operators.refine import silver_transform
 from eventlake.operators.summary import item_events, order_summary
 from eventlake.schemas import BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA, columns
 from eventlake.sources.fs import FileSystem
-from eventlake.sources.layers import read_layer, read_layer_stream
+from eventlake.sources.layers import GOLD_PARTITION, read_layer, read_layer_stream
 from eventlake.sources.topic import Topic, read_topic_stream
 from eventlake.streaming.publish import bind_checkpoint, publish_batch, publish_partitions
 
@@ -206,10 +206,10 @@ def gold_deltas(batch: DataFrame, landed_ids: dict[int, int]) -> DataFrame:
 def gold_batch(gold_path: str) -> BatchFn:
     """Batch function of the Gold stage: order deltas per landed Silver batch, appended to Gold.
 
-    Gold is partitioned by ``batch_id``: each Gold batch is its own
-    ``batch_id=N`` folder, published once and whole, so the loader finds
-    pending batches from the folder names and reads only their files. A
-    batch without item events writes nothing, so ids have gaps.
+    Each Gold batch is its own ``gold_batch=N`` folder, published once and
+    whole, and every row also keeps its ``batch_id``; the loader finds pending
+    batches from the folder names and reads only their files. A batch without
+    item events writes nothing, so ids have gaps.
     """
 
     def run(batch: DataFrame, micro_batch: int) -> None:
@@ -221,7 +221,8 @@ def gold_batch(gold_path: str) -> BatchFn:
             return
         first = ids.first_id(micro_batch)
         mapping = {b: first + i for i, b in enumerate(landed)}
-        publish_partitions(gold_deltas(rows, mapping), gold_path, "batch_id", micro_batch)
+        tagged = gold_deltas(rows, mapping).withColumn(GOLD_PARTITION, F.col("batch_id"))
+        publish_partitions(tagged, gold_path, GOLD_PARTITION, micro_batch)
         ids.record(micro_batch, first, [int(b) for b in landed])
 
     return run
