@@ -255,6 +255,7 @@ def item_append_batch(target: str) -> BatchFn:
 
 def start_item_append(spark: SparkSession, silver_path: str, target: str, checkpoint: str,
                       trigger: Trigger = Trigger(), name: str | None = None) -> StreamingQuery:
+    """Tail Silver and append each micro-batch's item events to ``target``, exactly once."""
     stream = read_layer_stream(spark, silver_path, SILVER_SCHEMA)
     return _start(stream, item_append_batch(target), checkpoint, [target], trigger, name)
 
