@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.schemas import BRONZE_SCHEMA, EVENT_SCHEMA, SILVER_SCHEMA
+from eventlake.schemas import BRONZE_SCHEMA
 
 ITEM = "order_item_added"
 
@@ -26,16 +26,3 @@ def lifecycle(event_id="l1", event_type="order_created", **kw):
 
 def bronze(spark: SparkSession, rows) -> DataFrame:
     return spark.createDataFrame(rows, BRONZE_SCHEMA)
-
-
-def events(spark: SparkSession, rows) -> DataFrame:
-    return spark.createDataFrame([r[:8] for r in rows], EVENT_SCHEMA)
-
-
-def silver(spark: SparkSession, rows) -> DataFrame:
-    return spark.createDataFrame(rows, SILVER_SCHEMA)
-
-
-def as_set(df: DataFrame, *cols):
-    cols = cols or tuple(df.columns)
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
