@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,15 +42,6 @@ def count_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
-def words(text: str | None) -> list[bytes]:
-    """Words of a text with A-Z in lower case, as UTF-8; none for None.
-
-    ``bytes.lower`` changes A-Z only and ``bytes.split`` parts at exactly the
-    white space of WORD_PATTERN.
-    """
-    return (text or "").encode("utf-8", "replace").lower().split()
-
-
 def slices(batches: Iterable[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
@@ -64,24 +55,59 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered; emptied when it holds ``limit`` words."""
+# Maps A-Z to lower case and all white space that separates words to a space.
+_PLAIN = bytes(32 if 9 <= b <= 13 else b + 32 if 65 <= b <= 90 else b for b in range(256))
+_FACTOR = 0x9E3779B97F4A7C15
+BYTES_AT_ONCE = 1 << 20
+
 
-    def __init__(self, limit: int = 500_000):
-        super().__init__()
-        self.limit = limit
+@lru_cache(2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of an odd factor and of its inverse, modulo 2^64."""
+    up, down = np.full(size, _FACTOR, np.uint64), np.full(size, pow(_FACTOR, -1, 1 << 64), np.uint64)
+    up[0] = down[0] = 1
+    return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
 
-    def of(self, found: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, found), np.uint64, len(found))
+_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
-def list_array(values: np.ndarray, lengths: list[int]) -> pa.ListArray:
+def _hash_words(plain: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Start and 64-bit hash of each word of a text that has only spaces between words."""
+    data = np.frombuffer(plain, np.uint8)
+    space = np.ones(len(data) + 2, bool)
+    np.equal(data, 32, out=space[1:-1])
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    up, down = _powers(1 << max(20, len(data).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES.take(data) * up[: len(data)], out=sums[1:])
+    return starts, mix((sums[ends] - sums[starts]) * down[starts])
+
+
+def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, in order, and the number of words of each text.
+
+    A-Z counts as lower case. Texts are joined by spaces and hashed up to a space near
+    every 1 MB, so memory does not follow the longest text but its longest word.
+    """
+    raw = [(text or "").encode("utf-8", "replace") for text in texts]
+    plain = b" ".join(raw).translate(_PLAIN)
+    starts, hashes, begin = [], [], 0
+    while begin < len(plain):
+        end = len(plain) if len(plain) - begin <= BYTES_AT_ONCE else plain.rfind(b" ", begin, begin + BYTES_AT_ONCE) + 1
+        if end == 0:  # one word is longer than that
+            end = plain.find(b" ", begin + BYTES_AT_ONCE) + 1 or len(plain)
+        at, found = _hash_words(plain[begin:end])
+        starts.append(at + begin)
+        hashes.append(found)
+        begin = end
+    ends = np.cumsum([len(r) + 1 for r in raw])
+    before = np.searchsorted(np.concatenate([*starts, np.zeros(0, np.int64)]), ends)
+    return np.concatenate([*hashes, np.zeros(0, np.uint64)]), np.diff(before, prepend=0)
+
+
+def list_array(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     """One list per length, cut from the flat values in order."""
     offsets = np.zeros(len(lengths) + 1, np.int32)
     np.cumsum(lengths, out=offsets[1:])

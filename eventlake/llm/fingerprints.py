@@ -32,13 +32,18 @@ _BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64))
 
 def _shingle_hashes(data: np.ndarray) -> np.ndarray:
     """32-bit hashes of all runs of 16 bytes, by doubling runs of 1, 2, 4 and 8."""
-    runs, length = _BYTE_HASHES[data], 1
+    runs, length = _BYTE_HASHES.take(data), 1
     while length < SHINGLE_BYTES:
         factor = np.uint64(pow(0x9E3779B97F4A7C15, length, 1 << 64))
         runs = runs[:-length] * factor + runs[length:]
         length *= 2
     runs = (runs ^ (runs >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return (runs >> np.uint64(32)).astype(np.uint32)
+    return runs.view(np.uint32)[1::2]  # the upper halves
+
+
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    hashes = np.sort(hashes)
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])] if len(hashes) else hashes
 
 
 def sketch(text: str) -> np.ndarray:
@@ -50,9 +55,9 @@ def sketch(text: str) -> np.ndarray:
     kept = []
     for start in range(0, len(data) - SHINGLE_BYTES + 1, BYTES_AT_ONCE):
         hashes = _shingle_hashes(data[start : start + BYTES_AT_ONCE + SHINGLE_BYTES - 1])
-        below = hashes[hashes < THRESHOLD]
-        kept.append(below if len(below) >= LEAST_KEPT else np.unique(hashes)[: max(LEAST_KEPT, len(below))])
-    return _trimmed(np.unique(np.concatenate(kept)))
+        below = _distinct(hashes[hashes < THRESHOLD])
+        kept.append(below if len(below) >= LEAST_KEPT else _distinct(hashes)[:LEAST_KEPT])
+    return _trimmed(_distinct(np.concatenate(kept)) if len(kept) > 1 else kept[0])
 
 
 def _trimmed(hashes: np.ndarray) -> np.ndarray:

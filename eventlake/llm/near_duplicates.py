@@ -24,25 +24,37 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm.common import WordHashes, list_array, mix, read, saved, slices, words
+from eventlake.llm.common import list_array, mix, read, saved, slices, word_hashes
 from eventlake.llm.graph import connected_components
 
 # 50 bands of 8 bins find a pair of similarity 0.8 with probability 0.9999.
 BANDS, BINS_PER_BAND = 50, 8
 BINS = BANDS * BINS_PER_BAND
-FEW_FILLED_BINS = 32
+FEW_TURNS = 16
+NO_SHINGLE = np.uint64(2**64 - 1)
 
 
-def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
-    """Sorted distinct hashes of the runs of ``size`` words; of the whole sequence if it is shorter."""
-    if len(hashes) == 0:
-        return hashes
-    size = min(size, len(hashes))
-    last = len(hashes) - size + 1
-    runs = hashes[:last].copy()
+def shingle_sets(texts: list[str | None], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct hashes of each text's runs of ``size`` words, one after another, and how many each has.
+
+    A text with fewer words has its whole sequence as its only run.
+    """
+    hashes, n_words = word_hashes(texts)
+    ends = np.cumsum(n_words)
+    owner = np.repeat(np.arange(len(texts)), n_words)
+    runs = hashes
     for i in range(1, size):
-        runs = mix(runs) + hashes[i : last + i]
-    return np.unique(mix(runs))
+        following = np.append(hashes[i:], np.zeros(min(i, len(hashes)), np.uint64))
+        within = np.arange(len(hashes)) + i < ends[owner]
+        runs = np.where(within, mix(runs) + following, runs)
+    runs = mix(runs)
+    last = np.maximum(ends - size, ends - n_words)  # where the last full run of a text starts
+    runs[np.arange(len(runs)) > last[owner]] = NO_SHINGLE
+    for start, end in zip(ends - n_words, ends, strict=True):
+        runs[start:end].sort()
+    new = runs != NO_SHINGLE
+    new[1:] &= (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1])
+    return runs[new], np.bincount(owner[new], minlength=len(texts))
 
 
 @lru_cache(1)
@@ -52,57 +64,47 @@ def _lending_order() -> tuple[np.ndarray, np.ndarray]:
     return order, np.argsort(order, axis=1).astype(np.uint16)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """The smallest shingle hash of each bin, empty bins copied from full ones."""
-    bins = ((shingles >> np.uint64(32)) * np.uint64(BINS) >> np.uint64(32)).astype(np.int64)
-    first = np.flatnonzero(np.diff(bins, prepend=-1))
-    filled = bins[first]
-    lowest = np.zeros(BINS, np.uint64)
-    lowest[filled] = shingles[first]
-    if len(filled) == BINS:
-        return lowest
-    order, place = _lending_order()
-    full = np.zeros(BINS, bool)
-    full[filled] = True
+def signatures(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each set the smallest hash of each bin, empty bins copied from full ones. No set may be empty."""
+    owner = np.repeat(np.arange(len(counts)), counts)
+    place = owner * BINS + ((shingles >> np.uint64(32)) * np.uint64(BINS) >> np.uint64(32)).astype(np.int64)
+    first = np.flatnonzero(np.diff(place, prepend=-1))
+    lowest, full = np.zeros(len(counts) * BINS, np.uint64), np.zeros(len(counts) * BINS, bool)
+    lowest[place[first]] = shingles[first]
+    full[place[first]] = True
+    order, rank = _lending_order()
     empty = np.flatnonzero(~full)
-    if len(filled) <= FEW_FILLED_BINS:
-        lowest[empty] = lowest[filled[place[np.ix_(empty, filled)].argmin(axis=1)]]
-        return lowest
-    turn = 0
-    while len(empty):
-        lender = order[empty, turn]
+    for turn in range(FEW_TURNS):
+        lender = empty - empty % BINS + order[empty % BINS, turn]
         found = full[lender]
         lowest[empty[found]] = lowest[lender[found]]
-        empty, turn = empty[~found], turn + 1
+        empty = empty[~found]
+    # Sets with few full bins: look up which of them comes first in the bin's order.
+    lowest, full = lowest.reshape(-1, BINS), full.reshape(-1, BINS)
+    for row in np.unique(empty // BINS):
+        wanted, filled = empty[empty // BINS == row] % BINS, np.flatnonzero(full[row])
+        lowest[row, wanted] = lowest[row, filled[rank[np.ix_(wanted, filled)].argmin(axis=1)]]
     return lowest
 
 
 def band_keys(lowest: np.ndarray) -> np.ndarray:
-    """One 64-bit bucket key for each band."""
-    keys = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for column in lowest.reshape(BANDS, BINS_PER_BAND).T:
-        keys = mix(keys + column)
+    """One 64-bit bucket key for each set and band."""
+    bands = lowest.reshape(-1, BANDS, BINS_PER_BAND)
+    keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), bands.shape[:2])
+    for i in range(BINS_PER_BAND):
+        keys = mix(keys + bands[:, :, i])
     return keys.view(np.int64)
 
 
 def _features(docs: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
         for part in slices(batches):
-            counts, keys, bands = [], [], []
-            for text in part.column(1).to_pylist():
-                shingles = shingle_hashes(known.of(words(text)), size)
-                counts.append(len(shingles))
-                keys.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
-                if len(shingles):
-                    bands.append(band_keys(signature(shingles)))
+            shingles, counts = shingle_sets(part.column(1).to_pylist(), size)
+            raw, ends = shingles.tobytes(), np.cumsum(counts) * 8
+            keys = [xxhash.xxh3_128_digest(raw[end - 8 * n : end]) if n else None for n, end in zip(counts, ends, strict=True)]
+            bands = band_keys(signatures(shingles, counts[counts > 0]))
             yield pa.RecordBatch.from_arrays(
-                [
-                    part.column(0),
-                    pa.array(counts, pa.int64()),
-                    pa.array(keys, pa.binary()),
-                    list_array(np.concatenate([*bands, np.zeros(0, np.int64)]), [BANDS * (n > 0) for n in counts]),
-                ],
+                [part.column(0), pa.array(counts), pa.array(keys, pa.binary()), list_array(bands.ravel(), BANDS * (counts > 0))],
                 ["doc_id", "n_shingles", "set_key", "bands"],
             )
 
@@ -111,12 +113,9 @@ def _features(docs: DataFrame, size: int) -> DataFrame:
 
 def _full_sets(docs: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
         for part in slices(batches):
-            sets = [shingle_hashes(known.of(words(text)), size).view(np.int64) for text in part.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), list_array(np.concatenate(sets), [len(s) for s in sets])], ["node", "shingles"]
-            )
+            shingles, counts = shingle_sets(part.column(1).to_pylist(), size)
+            yield pa.RecordBatch.from_arrays([part.column(0), list_array(shingles.view(np.int64), counts)], ["node", "shingles"])
 
     return docs.mapInArrow(run, "node long, shingles array<long>")
 
