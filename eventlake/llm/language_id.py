@@ -32,6 +32,7 @@ SAMPLE_PER_LANGUAGE = 400  # labelled documents that the fit may use, of each la
 LANDMARKS = 400
 RIDGE = 0.01
 UNKNOWN = "und"
+LEAST_SCORE = 0.2
 
 
 @lru_cache(1)
@@ -157,6 +158,26 @@ def identify_languages(docs: DataFrame, learn_from: Column | None = None) -> Dat
     return texts.mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
+def keep_identified(docs: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
+    """The rows of docs whose language can be told, unchanged and with all their columns.
+
+    The model learns from all rows with a lang. Rows are dropped if the text is NULL or has no
+    letter, or if no language reaches ``least_score``, which takes a text unlike all of them.
+    Without any labelled row nothing can be told and nothing is dropped.
+    """
+    languages, matrix = fit(docs)
+    if not languages:
+        return docs
+    model = docs.sparkSession.sparkContext.broadcast(matrix)  # 64 KB for each language
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            scores = text_scores(part.column("text").to_pylist(), model.value)
+            yield part.filter(pa.array([found is not None and bool(found.max() >= least_score) for found in scores], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def _remainder(divisor: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % divisor
 
