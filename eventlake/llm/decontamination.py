@@ -11,7 +11,6 @@ then compared exactly, each shingle weighted by how often it occurs.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,11 +47,12 @@ def shingles(words: Column) -> Column:
 def simhash(hashes: Column) -> Column:
     """64-bit SimHash: a bit is set if more than half of the shingles have it set."""
     def fingerprint(hashes: Column) -> Column:
-        def bit(i: int) -> Column:
-            ones = F.aggregate(hashes, F.lit(0), lambda n, h: n + F.getbit(h, F.lit(i)).cast("int"))
-            return F.when(ones * 2 > F.size(hashes), F.lit(1 << i if i < 63 else -(1 << 63))).otherwise(F.lit(0)).cast("bigint")
+        def add(all_bits: Column, bit: Column) -> Column:
+            ones = F.aggregate(hashes, F.lit(0), lambda n, h: n + F.getbit(h, bit).cast("int"))
+            value = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+            return F.when(ones * 2 > F.size(hashes), all_bits.bitwiseOR(value)).otherwise(all_bits)
 
-        return reduce(lambda a, b: a.bitwiseOR(b), [bit(i) for i in range(FINGERPRINT_BITS)])
+        return F.aggregate(F.sequence(F.lit(0), F.lit(FINGERPRINT_BITS - 1)), F.lit(0).cast("bigint"), add)
 
     return _once(hashes, fingerprint)
 
