@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from eventlake.operators.summary import latest_value
 from eventlake.schemas import GOLD_SCHEMA, SERVING_SCHEMA, TOTAL_AMOUNT_TYPE, columns
 
-# Above this many orders in a merge's deltas, the merge shuffles both sides
-# instead of broadcasting the deltas.
-DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
 
 
 def is_finished_file(path_col: str = "source_file"):
@@ -106,74 +103,21 @@ def order_deltas(rows: DataFrame) -> DataFrame:
     )
 
 
-def _add_amounts(a, b):
-    both_null = a.isNull() & b.isNull()
-    total = F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
-    return F.when(both_null, F.lit(None)).otherwise(total).cast(TOTAL_AMOUNT_TYPE)
-
-
-def _merged(served_cols: dict, delta_cols: dict, has_delta):
-    return [
-        F.coalesce(served_cols["order_id"], delta_cols["order_id"]).alias("order_id"),
-        F.when(has_delta, delta_cols["customer_id"])
-        .otherwise(served_cols["customer_id"])
-        .alias("customer_id"),
-        F.when(
-            has_delta,
-            F.coalesce(served_cols["total_items"], F.lit(0))
-            + F.coalesce(delta_cols["total_items"], F.lit(0)),
-        )
-        .otherwise(served_cols["total_items"])
-        .cast("bigint")
-        .alias("total_items"),
-        F.when(has_delta, _add_amounts(served_cols["total_amount"], delta_cols["total_amount"]))
-        .otherwise(served_cols["total_amount"])
-        .cast(TOTAL_AMOUNT_TYPE)
-        .alias("total_amount"),
-    ]
-
-
-def merge_additive(
-    served: DataFrame, deltas: DataFrame, broadcast_max_rows: int | None = DEFAULT_BROADCAST_MAX_ROWS,
-    n_deltas: int | None = None,
-) -> DataFrame:
+def merge_additive(served: DataFrame, deltas: DataFrame) -> DataFrame:
     """Upsert per-order deltas into running totals.
 
     Known orders add both totals and take the delta's customer; new orders
     are inserted; the rest are unchanged. NULL amounts are skipped, so totals
-    do not depend on how deltas were split into batches.
-
-    When the deltas hold at most ``broadcast_max_rows`` orders (``n_deltas``,
-    an upper bound from the caller, or counted here), they are broadcast: the serving
-    table is scanned in place, with no shuffle of its rows. Larger deltas use
-    a shuffled full outer join on ``order_id``.
+    do not depend on how deltas were split into batches. Both tables are
+    added up by ``order_id`` in one aggregation, whatever their sizes.
     """
-    s = served.select(*[F.col(c).alias(f"s_{c}") for c in columns(SERVING_SCHEMA)])
-    d = deltas.select(*[F.col(c).alias(f"d_{c}") for c in columns(SERVING_SCHEMA)]).withColumn(
-        "d_present", F.lit(True)
+    names = columns(SERVING_SCHEMA)
+    rows = served.select(*names, F.lit(0).alias("is_delta")).union(deltas.select(*names, F.lit(1).alias("is_delta")))
+    return rows.groupBy("order_id").agg(
+        F.max_by("customer_id", "is_delta").alias("customer_id"),
+        F.sum("total_items").cast("bigint").alias("total_items"),
+        F.sum("total_amount").cast(TOTAL_AMOUNT_TYPE).alias("total_amount"),
     )
-    scols = {c: F.col(f"s_{c}") for c in columns(SERVING_SCHEMA)}
-    dcols = {c: F.col(f"d_{c}") for c in columns(SERVING_SCHEMA)}
-    has_delta = F.coalesce(F.col("d_present"), F.lit(False))
-
-    if broadcast_max_rows is not None:
-        if n_deltas is None:
-            n_deltas = deltas.count()
-        if n_deltas <= broadcast_max_rows:
-            small = F.broadcast(d)
-            updated = s.join(small, F.col("s_order_id") == F.col("d_order_id"), "left").select(
-                *_merged(scols, dcols, has_delta)
-            )
-            matched = s.select("s_order_id").join(
-                small.select("d_order_id"), F.col("s_order_id") == F.col("d_order_id"), "left_semi"
-            )
-            inserted = d.join(matched, F.col("d_order_id") == F.col("s_order_id"), "left_anti").select(
-                *[dcols[c].alias(c) for c in columns(SERVING_SCHEMA)]
-            )
-            return updated.unionByName(inserted)
-
-    joined = s.join(d, F.col("s_order_id") == F.col("d_order_id"), "full_outer")
-    return joined.select(*_merged(scols, dcols, has_delta))
 
 
 def register_batches(ledger: DataFrame, batch_ids: DataFrame) -> DataFrame:

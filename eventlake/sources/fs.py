@@ -37,6 +37,8 @@ class FileSystem:
 
     def rename(self, src: str, dst: str) -> bool:
         """Atomic rename on HDFS and local disk; False when ``dst`` exists or the rename fails."""
+        if self.exists(dst):  # some file systems would move src inside it
+            return False
         return bool(self._fs.rename(self._p(src), self._p(dst)))
 
     def delete(self, path: str) -> None:

@@ -22,20 +22,6 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Deal rows round-robin over the cluster's cores when a scan yields too few partitions.
-
-    A single large file with one row group scans as one task, which leaves
-    CPU-heavy work after it (JSON parsing, event generation, partial sorts)
-    on one core. A large input of many files already has enough partitions
-    and is returned unchanged, without a shuffle.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``, under its fixed schema when it is a pipeline table."""
     reader = spark.read

@@ -141,11 +141,10 @@ def silver_batch(silver_path: str, quarantine_path: str, clock: Column | None =
 
 def start_silver(spark: SparkSession, bronze_path: str, silver_path: str, quarantine_path: str,
                  checkpoint: str, trigger: Trigger = Trigger(), clock: Column | None = None,
-                 max_files_per_trigger: int | None = None,
                  after_quarantine: Callable[[int], None] | None = None,
                  name: str | None = None, table_scope: bool = False) -> StreamingQuery:
     """Tail Bronze under its fixed schema and route each micro-batch to Silver and Quarantine."""
-    stream = read_layer_stream(spark, bronze_path, BRONZE_SCHEMA, max_files_per_trigger)
+    stream = read_layer_stream(spark, bronze_path, BRONZE_SCHEMA)
     fn = silver_batch(silver_path, quarantine_path, clock, after_quarantine, table_scope)
     return _start(stream, fn, checkpoint, [silver_path, quarantine_path], trigger, name)
 
@@ -229,16 +228,13 @@ def gold_batch(gold_path: str) -> BatchFn:
 
 
 def start_gold(spark: SparkSession, silver_path: str, gold_path: str, checkpoint: str,
-               trigger: Trigger = Trigger(), max_files_per_trigger: int | None = None,
-               name: str | None = None) -> StreamingQuery:
+               trigger: Trigger = Trigger(), name: str | None = None) -> StreamingQuery:
     """Tail Silver under its fixed schema and append per-batch order deltas to Gold.
 
     Silver publishes each micro-batch as one folder that appears at once, so
-    an uncapped trigger never splits a landed batch. A ``max_files_per_trigger``
-    cap may split one across two micro-batches, which then gives it two Gold
-    ids; totals stay right, but the one-id-per-landed-batch mapping does not.
+    a landed batch always arrives whole and gets one Gold id.
     """
-    stream = read_layer_stream(spark, silver_path, SILVER_SCHEMA, max_files_per_trigger)
+    stream = read_layer_stream(spark, silver_path, SILVER_SCHEMA)
     return _start(stream, gold_batch(gold_path), checkpoint, [gold_path], trigger, name)
 
 
@@ -269,8 +265,10 @@ def start_parquet_append(stream: DataFrame, target: str, checkpoint: str, trigge
     The sink records each batch's files in its ``_spark_metadata`` log in the
     same step as the stream's progress; batch readers of ``target`` go
     through that log, so they never see files of an unfinished batch, and a
-    restarted query skips batches the log already holds.
+    restarted query skips batches the log already holds. A fresh checkpoint
+    on the output of another one fails: its first batches would be skipped.
     """
+    bind_checkpoint(stream.sparkSession, checkpoint, [target])
     writer = (
         stream.writeStream.format("parquet")
         .outputMode("append")

@@ -45,16 +45,3 @@ def test_pending_batches_filter_reaches_the_scan_and_prunes_columns(spark, data_
     assert re.search(r"PushedFilters: \[[^\]]*In\(batch_id, \[150,151\]\)", text)
     assert re.search(r"PushedFilters: \[[^\]]*StringEndsWith\(source_file,\.parquet\)", text)
     assert "ReadSchema: struct<order_id:string,customer_id:string,total_items:bigint," in text
-
-
-def test_small_merge_scans_serving_table_without_shuffling_it(spark, data_root):
-    tables = f"{data_root}/sf0.01"
-    served = read_table(spark, tables, "order_summary_served")
-    gold = loader.staging_rows(loader.finished_gold_rows(read_table(spark, tables, "gold_order_deltas")))
-    deltas = loader.order_deltas(loader.rows_of_batches(gold, [150, 151]))
-    plan = _plan(loader.merge_additive(served, deltas, broadcast_max_rows=1000, n_deltas=10))
-    assert "BroadcastHashJoin" in plan
-    assert "SortMergeJoin" not in plan
-    big = _plan(loader.merge_additive(served, deltas, broadcast_max_rows=0, n_deltas=10))
-    assert "FullOuter" in big
-    assert [f.name for f in served.schema.fields] == [f.name for f in SERVING_SCHEMA.fields]

@@ -12,18 +12,16 @@ def _silver_rows(spark, rows):
     return spark.createDataFrame(rows, schema)
 
 
-def test_two_item_events_summarise_to_one_order(spark):
+def test_items_of_an_order_add_up(spark):
     df = _silver_rows(spark, [
-        ("event-1", ITEM, "ORD-1000", "CUST-100", 2, Decimal("10.50"), 0),
-        ("event-2", ITEM, "ORD-1000", "CUST-100", 3, Decimal("20.00"), 0),
-        ("event-3", "order_created", "ORD-1000", "CUST-100", None, None, 0),
-        ("event-4", "payment_completed", "ORD-2000", "CUST-200", None, None, 0),
+        ("k", ITEM, "ORD-77", "CUST-8", 4, Decimal("7.25"), 3), ("l", ITEM, "ORD-77", "CUST-8", 1, Decimal("0.99"), 3),
+        ("m", ITEM, "ORD-78", "CUST-9", 6, Decimal("12.00"), 3), ("n", "order_shipped", "ORD-79", "CUST-9", None, None, 3),
     ])
-    rows = summary.order_summary(df).collect()
-    assert [(r.order_id, r.customer_id, r.total_items, r.total_amount) for r in rows] == [
-        ("ORD-1000", "CUST-100", 5, Decimal("30.50"))
-    ]
-    assert str(summary.order_summary(df).schema["total_amount"].dataType) == "DecimalType(22,2)"
+    totals = summary.order_summary(df)
+    assert {r.order_id: (r.customer_id, r.total_items, r.total_amount) for r in totals.collect()} == {
+        "ORD-77": ("CUST-8", 5, Decimal("8.24")), "ORD-78": ("CUST-9", 6, Decimal("12.00")),
+    }
+    assert str(totals.schema["total_amount"].dataType) == "DecimalType(22,2)"
 
 
 def test_null_amounts_skipped_and_all_null_gives_null(spark):
