@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 
 from eventlake.operators import dedup, loader, quality, summary
-from eventlake.schemas import SERVING_SCHEMA
 from eventlake.sources.tables import read_table
 
 
