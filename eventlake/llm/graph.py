@@ -20,11 +20,9 @@ def _with_smallest(pairs: DataFrame) -> DataFrame:
 
 def _is_settled(edges: DataFrame) -> bool:
     """Whether every node hangs on exactly one id that hangs on nothing itself."""
-    nodes = edges.select(F.col("node").alias("other"))
-    if not edges.join(nodes, "other", "left_semi").isEmpty():
-        return False
-    total, distinct = edges.agg(F.count("*"), F.count_distinct("node")).first()
-    return total == distinct
+    ends = F.array(F.struct(F.col("node").alias("id"), F.lit(1).alias("hangs")), F.struct(F.col("other").alias("id"), F.lit(0).alias("hangs")))
+    ids = edges.select(F.inline(ends)).groupBy("id").agg(F.sum("hangs").alias("hangs"), F.count("*").alias("times"))
+    return ids.agg(F.count_if((F.col("hangs") > 0) & (F.col("times") > 1))).first()[0] == 0
 
 
 def connected_components(links: DataFrame) -> DataFrame:
