@@ -102,7 +102,7 @@ def _json_field(name: str) -> str:
     else:
         value = (
             f"CASE WHEN {kind} = 'VARCHAR' THEN doc ->> {path} "
-            f"WHEN {kind} <> 'NULL' THEN json_extract(doc, {path})::VARCHAR END"
+            f"WHEN {kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(doc, {path})::VARCHAR END"
         )
     return f"CASE WHEN is_object THEN {value} END AS {name}"
 

@@ -143,10 +143,10 @@ def serving_version_diff(spark: SparkSession, tables: str) -> DataFrame:
 def late_item_report(spark: SparkSession, tables: str) -> DataFrame:
     """Silver item events whose event time is after their order's first shipment or delivery.
 
-    Per-order step times are aggregated first (combined map-side) and joined
-    back to the item events on ``order_id``; a standing order with a large
-    share of the items is split across tasks by adaptive skew-join handling
-    instead of landing in one window partition.
+    Per-order step times are aggregated first (combined map-side), written, and
+    joined back to the item events on ``order_id``. Both sides of the join then
+    come straight from files, which lets adaptive execution split a standing
+    order with a large share of the items across tasks.
     """
     silver = read_table(spark, tables, "silver_order_events")
     steps = silver.groupBy("order_id").agg(
@@ -156,6 +156,9 @@ def late_item_report(spark: SparkSession, tables: str) -> DataFrame:
     closed = steps.withColumn("closed_at", F.least("shipped_at", "delivered_at")).filter(
         F.col("closed_at").isNotNull()
     )
+    steps_path = f"{new_work_dir(spark, 'late_item_report')}/closed_orders"
+    closed.write.parquet(steps_path)
+    closed = spark.read.schema(closed.schema).parquet(steps_path)
     items = silver.filter(F.col("event_type") == ITEM_EVENT).select(
         "order_id", "event_id", "ingest_batch", "event_timestamp", "quantity", "line_amount"
     )

@@ -32,6 +32,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._p(path)))
 
+    def is_file(self, path: str) -> bool:
+        return self.exists(path) and bool(self._fs.getFileStatus(self._p(path)).isFile())
+
     def mkdirs(self, path: str) -> None:
         self._fs.mkdirs(self._p(path))
 

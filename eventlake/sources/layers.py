@@ -8,12 +8,15 @@ column is dropped from reads, since the batch columns inside the rows
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventlake.schemas import GOLD_SCHEMA, columns, schema_text
 from eventlake.sources.fs import FileSystem
+from eventlake.sources.tables import read_parquet_stream
 
 
 def read_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -25,11 +28,11 @@ def read_layer_stream(
     spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Tail a layer folder as a stream under its fixed schema (no inference)."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
-    return reader.parquet(path).select(*columns(schema))
+    return read_parquet_stream(spark, path, schema, max_files_per_trigger).select(*columns(schema))
+
 
+# Scheme and host of a file's URI; local paths occur both as file:/ and as file:///.
+_SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 # Partition column of the Gold folder: one ``gold_batch=N`` folder per Gold batch.
 GOLD_PARTITION = "gold_batch"
@@ -43,15 +46,11 @@ def read_gold_files(spark: SparkSession, gold_path: str, batches: list[int] | No
     ``batches``, only those ``gold_batch=N`` folders are read (partition
     pruning, no other file is opened).
     """
-    fs = FileSystem(spark, gold_path)
-    prefix = fs.qualify(gold_path).rstrip("/") + "/"
+    prefix = re.sub(_SCHEME_AND_HOST, "", FileSystem(spark, gold_path).qualify(gold_path)).rstrip("/") + "/"
     df = spark.read.schema(GOLD_SCHEMA).option("pathGlobFilter", "*.parquet").parquet(gold_path)
     if batches is not None:
         df = df.filter(F.col(GOLD_PARTITION).isin([int(b) for b in batches]))
-    rel = F.when(
-        F.col("_metadata.file_path").startswith(prefix),
-        F.expr(f"substr(_metadata.file_path, {len(prefix) + 1})"),
-    ).otherwise(F.col("_metadata.file_path"))
+    rel = F.substring(F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, ""), len(prefix) + 1, 2**31 - 1)
     return df.select(*columns(GOLD_SCHEMA), rel.alias("source_file"))
 
 

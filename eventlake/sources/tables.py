@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from eventlake import schemas
+from eventlake.sources.fs import FileSystem
 
 # Fixed schemas of the pipeline's own tables, declared instead of inferred.
 PIPELINE_TABLE_SCHEMAS: dict[str, StructType] = {
@@ -29,3 +30,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(folder, name))
+
+
+def read_parquet_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Tail Parquet files as a stream: a folder, or one file, which Spark reads only by way of its folder."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
+    if FileSystem(spark, path).is_file(path):
+        folder, name = path.rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
