@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from eventlake.functions.timeparse import parse_event_time
 from eventlake.operators import audits, loader
 from eventlake.plans.serving_queries import FINISHED_GOLD_CTE
+from eventlake.schemas import EVENT_FIELDS
 from eventlake.sources.tables import read_table
 
 
@@ -89,3 +92,28 @@ WHERE s.order_id IS NULL OR e.order_id IS NULL
    OR s.total_items IS DISTINCT FROM e.expected_items
    OR CAST(s.total_amount AS DECIMAL(38,2)) IS DISTINCT FROM e.expected_amount
 """
+
+
+def resend_conflicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Versions of events that were sent with different fields, and how often each layer kept each version.
+
+    Silver holds parsed times, so a version matches it by the instant its text
+    stands for; text that is no time matches a row without one.
+    """
+    bronze = read_table(spark, tables, "past_bronze_events").where("event_id is not null")
+    versions = bronze.groupBy(*EVENT_FIELDS).agg(F.count("*").alias("n_sent"), F.min("ingest_batch").alias("first_batch"))
+    changed = versions.groupBy("event_id").count().where("count > 1")
+    versions = versions.join(changed, "event_id", "left_semi").withColumn("instant", parse_event_time(F.col("event_timestamp")))
+
+    def kept(versions: DataFrame, layer: str, time: str, count: str) -> DataFrame:
+        names = [time if name == "event_timestamp" else name for name in EVENT_FIELDS]
+        rows = read_table(spark, tables, layer).where("event_id is not null").groupBy(*EVENT_FIELDS).agg(F.count("*").alias(count))
+        rows = rows.toDF(*[f"kept_{name}" for name in names], count)
+        same = [F.col(name).eqNullSafe(F.col(f"kept_{name}")) for name in names]
+        return versions.join(rows, same, "left").drop(*[f"kept_{name}" for name in names])
+
+    found = kept(versions, "past_silver_events", "instant", "n_silver")
+    found = kept(found, "past_quarantine_events", "event_timestamp", "n_quarantine")
+    n_silver = F.when(F.col("event_timestamp").isNull(), 0).otherwise(F.coalesce("n_silver", F.lit(0))).cast("long")
+    return found.select(*EVENT_FIELDS, "n_sent", "first_batch", n_silver.alias("n_silver"),
+                        F.coalesce("n_quarantine", F.lit(0)).cast("long").alias("n_quarantine"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.codec import parse_event
-from eventlake.functions.timeparse import parse_event_time
+from eventlake.functions.timeparse import parse_event_time, utc_day
 from eventlake.operators import quality
 from eventlake.plans.loader import load_gold
 from eventlake.schemas import ITEM_EVENT, SERVING_SCHEMA, columns
@@ -21,11 +21,6 @@ STEPS = ("order_created", "payment_completed", "order_shipped", "order_delivered
 LAG_QUANTILES = (0.5, 0.95, 0.99)
 
 
-def utc_day(ts):
-    """The UTC calendar day of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86_400)).cast("int"))
-
-
 def order_lifecycle_status(spark: SparkSession, tables: str) -> DataFrame:
     """Per order in Silver: which lifecycle steps were seen, the furthest one, item events,
     and whether a later step carries an earlier event time than a step before it.
