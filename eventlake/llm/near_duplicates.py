@@ -8,9 +8,11 @@ bucket. Documents with the same set of shingles are one node from the start.
 
 Inside a bucket, documents are compared with one hub only: the member that
 shares most buckets with others, which is the original when copies differ from
-it in different places. What a star can miss is found afterwards: where a bucket
-still holds several components, members outside its largest one are compared with
-the members of other components. Every link is confirmed on the full sets.
+it in different places. What a star can miss is found afterwards, for hubs with
+members outside their component: two members of which one is not linked to the hub
+can only be similar if they share a good part of their differences from the hub.
+An index of these differences, rarest first, gives the few pairs left to compare.
+Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlake.llm.common import list_array, mix, read, saved, slices, word_hashes
@@ -164,10 +166,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         F.max(F.struct("company", (-F.col("node")).alias("minus"), "n")).alias("hub")
     )
     hubs = saved(hubs.select("bucket", (-F.col("hub.minus")).alias("hub"), F.col("hub.n").alias("hub_n")), "near-duplicate-hubs")
-    stars = shared.join(hubs, "bucket").where((F.col("node") != F.col("hub")) & _sizes_allow(F.col("n"), F.col("hub_n"), percent))
-    stars = saved(stars.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct(), "near-duplicate-stars")
-    links = saved(_confirmed(stars, sets, percent), "near-duplicate-links")
-    rest = saved(_confirmed(_pairs_between_components(shared, stars, links, percent), sets, percent), "near-duplicate-rest")
+    stars = shared.join(hubs, "bucket").where("node <> hub").select("node", "n", "hub", "hub_n").distinct()
+    stars = saved(stars, "near-duplicate-stars")
+    sized = stars.where(_sizes_allow(F.col("n"), F.col("hub_n"), percent))
+    sized = sized.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+    links = saved(_confirmed(sized, sets, percent), "near-duplicate-links")
+    rest = saved(_confirmed(_pairs_between_components(stars, links, sets, percent), sets, percent), "near-duplicate-rest")
 
     # Documents of one class are linked by definition; so are repeated ids with different texts.
     same = features.join(classes.select("set_key", "node"), "set_key").where("doc_id <> node").select(
@@ -179,20 +183,54 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     return found.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
 
 
-def _pairs_between_components(shared: DataFrame, stars: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a bucket that the links so far leave in different components and that no star compared."""
-    placed = shared.join(connected_components(links), "node", "left")
-    placed = saved(placed.withColumn("component", F.coalesce("component", "node")), "near-duplicate-placed")
-    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("part"))
-    mixed = parts.groupBy("bucket").agg(F.max_by("component", F.struct("part", "component")).alias("main"), F.count("*").alias("parts"))
-    mixed = saved(mixed.where("parts > 1").select("bucket", "main"), "near-duplicate-mixed")
-    rows = saved(placed.join(mixed, "bucket"), "near-duplicate-open")
-    x, y = rows.where("component <> main").alias("x"), rows.alias("y")
-    once = (F.col("y.component") == F.col("y.main")) | (F.col("x.node") < F.col("y.node"))
-    apart = (F.col("x.component") != F.col("y.component")) & once & _sizes_allow(F.col("x.n"), F.col("y.n"), percent)
-    pairs = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & apart)
-    pairs = pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-    return pairs.join(stars, ["a", "b"], "left_anti")
+def _differences(stars: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
+    """For hubs with members outside their component, each member's shingles that only it or only the hub has.
+
+    One row per shingle, with ``n_apart``, the number of them that the member has.
+    """
+    components = saved(connected_components(links), "near-duplicate-components")
+    of_hubs = components.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
+    placed = stars.join(components, "node", "left").join(of_hubs, "hub", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "node"))
+    placed = placed.withColumn("outside", F.col("component") != F.coalesce("hub_component", "hub")).drop("hub_component")
+    placed = saved(placed, "near-duplicate-placed")
+    unsettled = placed.where("outside").select("hub").distinct()
+    members = placed.join(unsettled, "hub", "left_semi").join(sets, "node")
+    both = members.join(sets.select(F.col("node").alias("hub"), F.col("shingles").alias("of_hub")), "hub")
+    apart = F.concat(F.array_except("shingles", "of_hub"), F.array_except("of_hub", "shingles"))
+    both = both.select("hub", "hub_n", "node", "n", "component", "outside", apart.alias("apart"))
+    return both.withColumn("n_apart", F.size("apart")).withColumn("shingle", F.explode("apart")).drop("apart")
+
+
+def _pairs_between_components(stars: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of members of one hub that may be similar though the links so far leave them in different components.
+
+    With c = (100 - percent) / (100 + percent), sets of n and m shingles are similar if
+    they differ in at most c * (n + m). They differ in what each differs from the hub, less
+    twice what these differences share; so similar sets share at least half of the sum of
+    their differences less c * (n + m). ``left`` counts a member's differences from one
+    on, in an order that all members have in common: the first that two members share
+    can only be followed by enough others if both have as many left.
+    """
+    apart = saved(_differences(stars, links, sets), "near-duplicate-differences")
+    # A difference that no member outside the hub's component shares with another member links nothing.
+    uses = apart.groupBy("hub", "shingle").agg(F.count("*").alias("uses"), F.count_if("outside").alias("outsiders"))
+    apart = apart.join(uses.where("uses > 1 and outsiders > 0").drop("outsiders"), ["hub", "shingle"])
+    backwards = Window.partitionBy("hub", "node").orderBy(F.desc("uses"), "shingle")
+    apart = apart.withColumn("left", F.row_number().over(backwards))
+    more, less = 100 + percent, 100 - percent
+    # The least that a member shares with any similar one: members inside are similar only to ones outside.
+    least_inside = F.col("n_apart") * more + (F.col("hub_n") - F.col("n")) * less
+    least_outside = F.col("n_apart") * more - (F.col("hub_n") + F.col("n")) * less
+    apart = apart.where(F.col("left") * 2 * more >= F.when(F.col("outside"), least_outside).otherwise(least_inside))
+    apart = saved(apart, "near-duplicate-index")
+    x, y = apart.where("outside").alias("x"), apart.alias("y")
+    once = ~F.col("y.outside") | (F.col("x.node") < F.col("y.node"))
+    needed = (F.col("x.n_apart") + F.col("y.n_apart")) * more - (F.col("x.n") + F.col("y.n")) * less
+    enough = F.least("x.left", "y.left") * 2 * more >= needed
+    same = (F.col("x.hub") == F.col("y.hub")) & (F.col("x.shingle") == F.col("y.shingle"))
+    pairs = x.join(y, same & (F.col("x.component") != F.col("y.component")) & once & enough)
+    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
