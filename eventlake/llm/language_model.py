@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from eventlake.llm.common import mix, read, saved, slices, word_hashes
 
-ORDER = 2
+ORDER = 3
 # Weights of the shorter context to choose from, one for each power of two of the context's count.
 WEIGHTS = np.array([0.02, 0.1, 0.3, 0.5, 0.7, 0.9, 0.97, 0.999])
 COUNT_CLASSES = 40

@@ -153,3 +153,9 @@ def test_model_counts_and_probabilities(spark, order):
     assert sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in scored) == want
     assert all(r.score < 0 for r in scored)
     assert language_model.score_texts(documents(spark, []), F.lit(True)).count() == 0
+
+
+def test_two_words_before_a_word_count(spark):
+    texts = [(i, text) for i, text in enumerate(["red fox runs", "old fox sleeps"] * 20)] + [(100, "red fox runs"), (101, "red fox sleeps")]
+    scores = {r.doc_id: r.score for r in language_model.score_texts(documents(spark, texts), F.col("doc_id") < 100).collect()}
+    assert scores[100] > scores[101] + 0.5
