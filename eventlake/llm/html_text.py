@@ -3,8 +3,8 @@
 The events of the standard library's HTML parser are cut into lines, one for each
 block of text. A line's ratio is its length over the tags seen since the line before.
 The ratios are smoothed with a Gaussian window and split at one standard deviation;
-the lines above it locate the content region, the smallest element that holds most of
-their text. All lines of the region are kept, but for elements that are never part of
+the lines above it locate the content region: the article or main element around most of
+their text or, without one, the smallest element that holds all of them. All lines of the region are kept, but for elements that are never part of
 an article's text.
 """
 
@@ -151,26 +151,34 @@ class _Lines(HTMLParser):
         self._end_line()
 
 
-def _dense_lines(lines: list[tuple[str, int, int]]) -> np.ndarray:
-    """Whether each line's smoothed text-to-tag ratio is at least one standard deviation."""
+def _dense_lines(lines: list[tuple[str, int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each line's smoothed text-to-tag ratio is at least one standard deviation, and whether its own is too."""
     ratios = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
     smooth = np.convolve(np.pad(ratios, 3, mode="edge"), WINDOW, "valid")
-    return smooth >= smooth.std()
+    dense = smooth >= smooth.std()
+    return dense, dense & (ratios >= smooth.std())
 
 
 def _content_region(parser: _Lines) -> int:
-    """The smallest container with most of the dense text, or the article or main element around it."""
-    containers, weight = parser.containers, [0] * len(parser.containers)
-    for (text, _, inside), dense in zip(parser.lines, _dense_lines(parser.lines), strict=True):
+    """The article or main element around most of the dense text, or the smallest container with all dense lines.
+
+    Lines that are dense only by their neighbours, such as a menu beside the text, do not widen the region.
+    """
+    containers, weight, cores = parser.containers, [0] * len(parser.containers), [0] * len(parser.containers)
+    for (text, _, inside), dense, core in zip(parser.lines, *_dense_lines(parser.lines), strict=True):
         weight[inside] += len(text) * bool(dense)
+        cores[inside] += bool(core)
     for i in range(len(containers) - 1, 0, -1):  # children come after their parents
         weight[containers[i][1]] += weight[i]
+        cores[containers[i][1]] += cores[i]
     region = max((i for i, w in enumerate(weight) if 2 * w > weight[0]), default=0)
     around = region
     while around > 0:
         if containers[around][0] in ("article", "main"):
             return around
         around = containers[around][1]
+    while cores[region] < cores[0]:
+        region = containers[region][1]
     return region
 
 

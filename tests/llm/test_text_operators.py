@@ -26,6 +26,14 @@ def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("tag", ["div", "section"])
+def test_article_in_two_parts(tag):
+    first, second = "The first part is the longer one. " * 12, "The second part ends the story. " * 8
+    menu = "<div><a href='/'>Home</a> <a href='/b'>News</a></div>"
+    html = f"<body>{menu}<div><{tag}><p>{first}</p></{tag}><{tag}><p>{second}</p></{tag}></div>{menu}</body>"
+    assert html_text.main_text(html) == f"{first.strip()}\n\n{second.strip()}"
+
+
 def test_page_rows(spark):
     pages = spark.createDataFrame([(1, "u", "<p>a  b", "x"), (1, "u", "<p>a  b", "x"), (2, None, None, None)], "page_id long, url string, html string, text string")
     rows = html_text.extract_main_text(pages).collect()
