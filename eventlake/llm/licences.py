@@ -3,6 +3,10 @@
 Sentences are normalised and mapped to identifiers of known licence sentences. The
 identifiers of a document, in order, are matched against rules: a licence is a sequence
 of sentences that must follow each other, with few other sentences between them.
+
+A sentence may be wrapped over several lines, each behind a comment mark. As titles,
+copyright lines and short notices have no full stop, a sentence may also begin at any of
+its lines, and each line may be a notice of its own.
 """
 
 from __future__ import annotations
@@ -55,8 +59,11 @@ RULES = [
     ("all rights reserved", ["all-rights"]),
 ]
 
-# Sentences end at a line end, or at a mark before white space.
-SENTENCE_END = r"(?<=[.!?:])\s+|\n+"
+# Sentences end at a mark before white space, or at a line without letters and digits. An address on a line of its own belongs to the sentence before it.
+LINE_END = r"(?:\r\n?|\n)"
+SENTENCE_END = rf"(?<=[.!?:])\s+|{LINE_END}(?:[^\p{{L}}\p{{N}}\r\n]*+{LINE_END})++(?![^\p{{L}}\p{{N}}\r\n]*+https?://)"
+COMMENT_WORD = r"(?m)^[ \t]*(?:dnl|REM|rem)[ \t]"  # comment marks made of letters
+MOST_LINES = 20  # of a known sentence that follows other lines without a full stop
 MOST_BETWEEN = 2  # other sentences that may stand between two of a rule
 
 
@@ -65,10 +72,22 @@ def normalised(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
 
 
+def _candidates(sentence: Column) -> Column:
+    """(line, raw) for each text in a sentence that may be a known one: from any line to the end, and each line."""
+    lines = F.split(sentence, LINE_END)
+
+    def from_line(line: Column, i: Column) -> Column:
+        rest = F.when((i == 0) | (i >= F.size(lines) - MOST_LINES), F.array_join(F.slice(lines, i + 1, F.size(lines)), " "))
+        return F.array(F.struct(i.alias("line"), line.alias("raw")), F.struct(i.alias("line"), rest.alias("raw")))
+
+    whole = F.array(F.struct(F.lit(0).alias("line"), sentence.alias("raw")))
+    return F.when(sentence.rlike(r"[\r\n]"), F.flatten(F.transform(lines, from_line))).otherwise(whole)
+
+
 def scan_licences(docs: DataFrame) -> DataFrame:
     """One row for each licence and place found: doc_id, licence, first_sentence, last_sentence.
 
-    Sentences are numbered from 0 within the text. Where one rule begins like another, the
+    Sentences are numbered from 0 within the text; a line end alone does not end one. Where one rule begins like another, the
     longest that matches counts. NULL and empty texts have no licence. Repeated rows are
     one document; documents without doc_id are left out. Other columns are ignored.
     """
@@ -77,18 +96,21 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     rules = spark.createDataFrame(RULES, "licence string, sentences array<string>")
     longest = max(len(ids) for _, ids in RULES)
 
-    split = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", SENTENCE_END)).alias("at", "raw"))
-    found = split.select("doc_id", "at", normalised(F.col("raw")).alias("words")).join(F.broadcast(known), "words").select("doc_id", "at", "sentence")
+    split = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split(F.regexp_replace("text", COMMENT_WORD, ""), SENTENCE_END)).alias("at", "sentence"))
+    split = split.select("doc_id", "at", F.inline(_candidates(F.col("sentence"))))
+    found = split.select("doc_id", "at", "line", normalised(F.col("raw")).alias("words")).join(F.broadcast(known), "words").select("doc_id", "at", "line", "sentence")
 
-    in_order = Window.partitionBy("doc_id").orderBy("at")
+    in_order = Window.partitionBy("doc_id").orderBy("at", "line")
     following = F.array(*[F.lead(F.struct("at", "sentence"), i).over(in_order) for i in range(longest)])
-    sequences = found.distinct().withColumn("following", following)
+    # A line without letters before a sentence makes it begin at two lines.
+    found = found.groupBy("doc_id", "at", "sentence").agg(F.min("line").alias("line"))
+    sequences = found.withColumn("following", following)
     matched = sequences.join(F.broadcast(rules), F.col("sentence") == F.col("sentences")[0])
     size = F.size("sentences")
     run = F.slice("following", F.lit(1), size)
     last = F.element_at(run, size)["at"]
     matched = matched.where((F.transform(run, lambda s: s["sentence"]) == F.col("sentences")) & (last - F.col("at") <= (size - 1) * (MOST_BETWEEN + 1)))
-    best = matched.groupBy("doc_id", "at").agg(F.max(F.struct(size.alias("size"), "licence", last.alias("last"))).alias("best"))
+    best = matched.groupBy("doc_id", "at", "line").agg(F.max(F.struct(size.alias("size"), "licence", last.alias("last"))).alias("best"))
     return best.select("doc_id", "best.licence", F.col("at").alias("first_sentence"), F.col("best.last").alias("last_sentence"))
 
 

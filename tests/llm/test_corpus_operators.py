@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -112,6 +113,21 @@ def test_licence_rules_need_their_order(spark):
     assert found == {(1, "BSD-3-Clause", 1, 4), (2, "BSD-2-Clause", 0, 2), (4, "MIT", 1, 1)}
 
 
+@pytest.mark.parametrize("mark", ["", "# ", " * ", "// ", "dnl "])
+def test_wrapped_licences(spark, mark):
+    def wrapped(*paragraphs):
+        return "\n".join(mark + line for p in paragraphs for line in [*textwrap.wrap(p, 72 - len(mark)), ""])
+
+    known = licences.SENTENCES
+    apache = "\n".join(mark + line for line in ["Copyright 2020 A. Writer", *textwrap.wrap(known["apache-2-header"], 70), "You may obtain a copy of the License at", "", "    http://www.apache.org/licenses/LICENSE-2.0", "", "Unless"])
+    texts = [(1, wrapped("MIT License", "Copyright (c) 2020 A. Writer", known["mit-grant"], known["mit-notice"])),
+             (2, wrapped(known["bsd-grant"], "1. " + known["bsd-source"], "2. " + known["bsd-binary"])),
+             (6, wrapped(known["bsd-grant"], "* " + known["bsd-source"], "* " + known["bsd-binary"])),
+             (3, apache), (4, f"{mark}A title\n{mark}Released under the MIT License\n{mark}More text"), (5, wrapped("Software may be used by any person. " * 9))]
+    found = {(r.doc_id, r.licence) for r in licences.scan_licences(documents(spark, texts)).collect()}
+    assert found == {(1, "MIT"), (2, "BSD-2-Clause"), (6, "BSD-2-Clause"), (3, "Apache-2.0"), (4, "MIT")}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     def capture(number, url, minute, kind, headers, content=None):
         time = None if minute is None else dt.datetime(2026, 1, 1) + dt.timedelta(minutes=minute)
