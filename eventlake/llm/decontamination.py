@@ -2,10 +2,8 @@
 
 An item is looked for in windows of its own length. A window that is similar enough
 shares at least one shingle with its item, so windows are placed where a shared shingle
-puts the two on top of each other. The SimHash fingerprints of windows and items are cut
-into one more block than the search radius: two fingerprints within the radius agree in
-at least one block, which makes the blocks a complete index. Pairs within the radius are
-then compared exactly, each shingle weighted by how often it occurs.
+puts the two on top of each other. Each window is compared exactly with the items it was
+placed for, each shingle weighted by how often it occurs.
 """
 
 from __future__ import annotations
@@ -19,9 +17,6 @@ from eventlake.llm.common import read, saved
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-FINGERPRINT_BITS = 64
-BLOCKS, BLOCK_BITS = 16, 4
-RADIUS = BLOCKS - 1
 
 
 def plain_words(text: Column) -> Column:
@@ -44,19 +39,6 @@ def shingles(words: Column) -> Column:
     return _once(words, runs)
 
 
-def simhash(hashes: Column) -> Column:
-    """64-bit SimHash: a bit is set if more than half of the shingles have it set."""
-    def fingerprint(hashes: Column) -> Column:
-        def add(all_bits: Column, bit: Column) -> Column:
-            ones = F.aggregate(hashes, F.lit(0), lambda n, h: n + F.getbit(h, bit).cast("int"))
-            value = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-            return F.when(ones * 2 > F.size(hashes), all_bits.bitwiseOR(value)).otherwise(all_bits)
-
-        return F.aggregate(F.sequence(F.lit(0), F.lit(FINGERPRINT_BITS - 1)), F.lit(0).cast("bigint"), add)
-
-    return _once(hashes, fingerprint)
-
-
 def weighted_similarity(a: Column, b: Column) -> Column:
     """Jaccard similarity of two lists of shingles, counting repetitions."""
     def times(hashes: Column, wanted: Column) -> Column:
@@ -66,12 +48,6 @@ def weighted_similarity(a: Column, b: Column) -> Column:
     return common / (F.size(a) + F.size(b) - common)
 
 
-def _blocks(fingerprint: Column) -> Column:
-    """(block number, its bits) for each block of a fingerprint."""
-    bits = [F.shiftright(fingerprint, BLOCK_BITS * i).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)).cast("int") for i in range(BLOCKS)]
-    return F.array(*[F.struct(F.lit(i).alias("number"), b.alias("bits")) for i, b in enumerate(bits)])
-
-
 def find_benchmark_items(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row for each document and item found in it: doc_id, item_id, start, n_words, similarity.
 
@@ -83,28 +59,24 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, similarity: float =
     """
     items = items.where("item_id is not null").select("item_id", plain_words(F.col("text")).alias("words"))
     items = items.where(F.size("words") >= SHINGLE_WORDS).select("item_id", F.size("words").alias("n_words"), shingles(F.col("words")).alias("of_item"))
-    items = saved(items.distinct().withColumn("item_print", simhash(F.col("of_item"))), "benchmark-items")
-    anchors = items.select("n_words", F.posexplode("of_item").alias("offset", "shingle")).distinct()
-    anchors = saved(anchors.groupBy("shingle").agg(F.collect_set(F.struct("n_words", "offset")).alias("places")), "benchmark-anchors")
+    items = saved(items.distinct(), "benchmark-items")
+    anchors = items.select("item_id", "n_words", F.posexplode("of_item").alias("offset", "shingle")).distinct()
+    anchors = saved(anchors.groupBy("shingle").agg(F.collect_set(F.struct("item_id", "n_words", "offset")).alias("places")), "benchmark-anchors")
 
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     found = texts.select("doc_id", F.posexplode(shingles(plain_words(F.col("text")))).alias("at", "shingle")).join(anchors, "shingle")
     found = found.select("doc_id", "at", F.explode("places").alias("place"))
-    windows = found.select("doc_id", F.greatest(F.col("at") - F.col("place.offset"), F.lit(0)).alias("start"), F.col("place.n_words").alias("n_words"))
-    windows = saved(windows.distinct(), "benchmark-windows")
+    windows = found.select("doc_id", F.greatest(F.col("at") - F.col("place.offset"), F.lit(0)).alias("start"), F.col("place.n_words").alias("n_words"), "place.item_id")
+    windows = saved(windows.groupBy("doc_id", "start", "n_words").agg(F.collect_set("item_id").alias("item_ids")), "benchmark-windows")
 
     window_words = F.slice(F.col("words"), F.col("start") + 1, F.col("n_words"))
     # Gathered by document, so that a text is cut into words once for all of its windows.
-    by_doc = saved(windows.groupBy("doc_id").agg(F.collect_set(F.struct("start", "n_words")).alias("windows")), "benchmark-documents")
+    by_doc = saved(windows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_words", "item_ids")).alias("windows")), "benchmark-documents")
     cut = texts.join(by_doc, "doc_id").select("doc_id", "windows", plain_words(F.col("text")).alias("words"))
-    cut = cut.select("doc_id", "words", F.inline("windows")).select("doc_id", "start", "n_words", shingles(window_words).alias("of_window"))
-    cut = saved(cut.where(F.size("of_window") > 0).withColumn("window_print", simhash(F.col("of_window"))), "benchmark-prints")
-
-    w = cut.select("*", F.inline(_blocks(F.col("window_print"))))
-    i = items.select("*", F.inline(_blocks(F.col("item_print"))))
-    near = F.bit_count(F.col("window_print").bitwiseXOR(F.col("item_print"))) <= RADIUS
-    keys = [w[c] == i[c] for c in ("n_words", "number", "bits")]
-    candidates = w.join(i, [*keys, near]).select("doc_id", "item_id", "start", w["n_words"], "of_window", "of_item").distinct()
+    cut = cut.select("doc_id", "words", F.inline("windows")).select("doc_id", "start", "n_words", "item_ids", shingles(window_words).alias("of_window"))
+    cut = saved(cut.where(F.size("of_window") > 0), "benchmark-shingles")
+
+    candidates = cut.withColumn("item_id", F.explode("item_ids")).join(items, ["item_id", "n_words"])
     scored = candidates.withColumn("similarity", weighted_similarity(F.col("of_window"), F.col("of_item")))
     best = F.max(F.struct("similarity", (-F.col("start")).alias("minus"), "n_words")).alias("best")
     leaks = scored.where(F.col("similarity") >= similarity).groupBy("doc_id", "item_id").agg(best)

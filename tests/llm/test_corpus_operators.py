@@ -105,6 +105,16 @@ def test_decontamination_finds_items_in_any_case(spark):
     assert decontamination.find_benchmark_items(documents(spark, []), items).count() == 0
 
 
+def test_decontamination_finds_items_at_the_least_similarity(spark):
+    rng = random.Random(4)
+    items = [[f"w{rng.randrange(10**6)}" for _ in range(49)] for _ in range(300)]
+    # One other word in the middle changes 5 of 45 shingles: 40 of 50 are common.
+    texts = [(i, " ".join([*words[:24], "changed", *words[25:]])) for i, words in enumerate(items)]
+    table = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.similarity) for r in decontamination.find_benchmark_items(documents(spark, texts), table).collect()}
+    assert found == {(i, i, 0.8) for i in range(300)}
+
+
 def test_licence_rules_need_their_order(spark):
     grant, source, binary, names = (licences.SENTENCES[k] for k in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names"))
     texts = [(1, f"Code.\n{grant}\n{source}\n{binary}\n{names}"), (2, f"{grant} {source} {binary}"), (3, f"{binary} {source} {grant}"),
