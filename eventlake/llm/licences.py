@@ -38,6 +38,26 @@ SENTENCES = {
     "cc-by-sa-short": "Licensed under CC BY-SA 4.0.",
     "cc-by-nc-short": "Licensed under CC BY-NC 4.0.",
     "all-rights": "All rights reserved.",
+    "gpl-2-or-later": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    "gpl-2-only": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.",
+    "lgpl-2.1-or-later": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    "lgpl-3-or-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "agpl-3-or-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "gpl-2-title": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "gpl-3-title": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "lgpl-2.1-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "lgpl-3-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "agpl-3-title": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "apache-2-title": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "mpl-2-header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "mpl-2-title": "Mozilla Public License Version 2.0",
+    "epl-1-title": "Eclipse Public License - v 1.0",
+    "epl-2-title": "Eclipse Public License - v 2.0",
+    "epl-2-header": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+    "cc0-title": "CC0 1.0 Universal",
+    "unlicense": "This is free and unencumbered software released into the public domain.",
+    "bsl-grant": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the following:",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:",
 }
 
 # Licence of each rule and its sentences in order.
@@ -57,12 +77,36 @@ RULES = [
     ("CC-BY-SA-4.0", ["cc-by-sa-short"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-short"]),
     ("all rights reserved", ["all-rights"]),
+    ("Apache-2.0", ["apache-2-header"]),
+    ("Apache-2.0", ["apache-2-title"]),
+    ("GPL-3.0-or-later", ["gpl-free"]),
+    ("GPL-2.0-or-later", ["gpl-2-or-later"]),
+    ("GPL-2.0-only", ["gpl-2-only"]),
+    ("GPL-2.0-only", ["gpl-2-title"]),
+    ("GPL-3.0-only", ["gpl-3-title"]),
+    ("LGPL-2.1-or-later", ["lgpl-2.1-or-later"]),
+    ("LGPL-3.0-or-later", ["lgpl-3-or-later"]),
+    ("LGPL-2.1-only", ["lgpl-2.1-title"]),
+    ("LGPL-3.0-only", ["lgpl-3-title"]),
+    ("AGPL-3.0-or-later", ["agpl-3-or-later"]),
+    ("AGPL-3.0-only", ["agpl-3-title"]),
+    ("MPL-2.0", ["mpl-2-header"]),
+    ("MPL-2.0", ["mpl-2-title"]),
+    ("EPL-1.0", ["epl-1-title"]),
+    ("EPL-2.0", ["epl-2-title"]),
+    ("EPL-2.0", ["epl-2-header"]),
+    ("CC0-1.0", ["cc0-title"]),
+    ("Unlicense", ["unlicense"]),
+    ("BSL-1.0", ["bsl-grant"]),
+    ("Zlib", ["zlib-grant"]),
 ]
 
 # Sentences end at a mark before white space, or at a line without letters and digits. An address on a line of its own belongs to the sentence before it.
 LINE_END = r"(?:\r\n?|\n)"
-SENTENCE_END = rf"(?<=[.!?:])\s+|{LINE_END}(?:[^\p{{L}}\p{{N}}\r\n]*+{LINE_END})++(?![^\p{{L}}\p{{N}}\r\n]*+https?://)"
+SENTENCE_END = rf"(?<=[.!?:])(?<! v\.)(?<!SPDX-License-Identifier:)\s+|{LINE_END}(?:[^\p{{L}}\p{{N}}\r\n]*+{LINE_END})++(?![^\p{{L}}\p{{N}}\r\n]*+https?://)"
 COMMENT_WORD = r"(?m)^[ \t]*(?:dnl|REM|rem)[ \t]"  # comment marks made of letters
+# Identifiers joined by AND, OR and WITH; what follows WITH is an exception and no licence.
+SPDX_LINE = r"SPDX-License-Identifier:[ \t]*(\(*[\w.+:-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+:-]+\)*)*)"
 MOST_LINES = 20  # of a known sentence that follows other lines without a full stop
 MOST_BETWEEN = 2  # other sentences that may stand between two of a rule
 
@@ -84,6 +128,16 @@ def _candidates(sentence: Column) -> Column:
     return F.when(sentence.rlike(r"[\r\n]"), F.flatten(F.transform(lines, from_line))).otherwise(whole)
 
 
+def _tagged_licences(sentences: DataFrame) -> DataFrame:
+    """One row for each identifier in SPDX lines."""
+    tags = sentences.select("doc_id", "at", F.explode(F.regexp_extract_all("sentence", F.lit(SPDX_LINE), F.lit(1))).alias("tag"))
+    names = F.split(F.regexp_replace("tag", r"\s+WITH\s+[^\s()]+|[()]", ""), r"\s+(?:AND|OR)\s+")
+    names = tags.select("doc_id", F.explode(names).alias("name"), "at")
+    licence = F.regexp_replace(F.regexp_replace("name", r"\.$", ""), r"^([AL]?GPL-\d\.\d)\+$", "$1-or-later")
+    licence = F.regexp_replace(licence, r"^([AL]?GPL-\d\.\d)$", "$1-only")
+    return names.select("doc_id", licence.alias("licence"), F.col("at").alias("first_sentence"), F.col("at").alias("last_sentence")).distinct()
+
+
 def scan_licences(docs: DataFrame) -> DataFrame:
     """One row for each licence and place found: doc_id, licence, first_sentence, last_sentence.
 
@@ -96,7 +150,8 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     rules = spark.createDataFrame(RULES, "licence string, sentences array<string>")
     longest = max(len(ids) for _, ids in RULES)
 
-    split = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split(F.regexp_replace("text", COMMENT_WORD, ""), SENTENCE_END)).alias("at", "sentence"))
+    sentences = F.posexplode(F.split(F.regexp_replace("text", COMMENT_WORD, ""), SENTENCE_END)).alias("at", "sentence")
+    split = docs.where("doc_id is not null").select("doc_id", sentences)
     split = split.select("doc_id", "at", F.inline(_candidates(F.col("sentence"))))
     found = split.select("doc_id", "at", "line", normalised(F.col("raw")).alias("words")).join(F.broadcast(known), "words").select("doc_id", "at", "line", "sentence")
 
@@ -111,7 +166,9 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     last = F.element_at(run, size)["at"]
     matched = matched.where((F.transform(run, lambda s: s["sentence"]) == F.col("sentences")) & (last - F.col("at") <= (size - 1) * (MOST_BETWEEN + 1)))
     best = matched.groupBy("doc_id", "at", "line").agg(F.max(F.struct(size.alias("size"), "licence", last.alias("last"))).alias("best"))
-    return best.select("doc_id", "best.licence", F.col("at").alias("first_sentence"), F.col("best.last").alias("last_sentence"))
+    by_sentences = best.select("doc_id", "best.licence", F.col("at").alias("first_sentence"), F.col("best.last").alias("last_sentence"))
+    tagged = docs.where(F.col("doc_id").isNotNull() & F.col("text").contains("SPDX-License-Identifier:")).select("doc_id", sentences)
+    return by_sentences.unionByName(_tagged_licences(tagged))
 
 
 def document_licences(spark: SparkSession, tables: str) -> DataFrame:

@@ -138,6 +138,16 @@ def test_wrapped_licences(spark, mark):
     assert found == {(1, "MIT"), (2, "BSD-2-Clause"), (6, "BSD-2-Clause"), (3, "Apache-2.0"), (4, "MIT")}
 
 
+def test_common_licences_and_identifiers(spark):
+    texts = [(1, "// SPDX-License-Identifier: (GPL-2.0 WITH Linux-syscall-note) OR MIT\n// Copyright A. Writer"),
+             (2, "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright"),
+             (3, "                                 Apache License\n                           Version 2.0, January 2004\n                        http://www.apache.org/licenses/\n\n   TERMS"),
+             (4, "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"),
+             (5, "This is free and unencumbered software released into the public domain.\n\nAnyone"), (6, "CC0 1.0 Universal\n\nStatement")]
+    found = {(r.doc_id, r.licence) for r in licences.scan_licences(documents(spark, texts)).collect()}
+    assert found == {(1, "GPL-2.0-only"), (1, "MIT"), (2, "GPL-3.0-only"), (3, "Apache-2.0"), (4, "MPL-2.0"), (5, "Unlicense"), (6, "CC0-1.0")}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     def capture(number, url, minute, kind, headers, content=None):
         time = None if minute is None else dt.datetime(2026, 1, 1) + dt.timedelta(minutes=minute)
