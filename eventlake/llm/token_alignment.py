@@ -17,6 +17,7 @@ import hashlib
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -30,7 +31,7 @@ from eventlake.llm.common import read, saved, slices
 
 BLOCK_LINKS = 4_000_000
 BLOCK_DOCUMENTS = 1 << 19  # as many as two bytes can place, eight to a byte
-WORDS_REMEMBERED = 200_000
+WORDS_REMEMBERED = 400_000
 LONGEST_REMEMBERED = 60
 
 # A space after text and before more of it: no token of either tokenizer runs across its left side.
@@ -74,11 +75,12 @@ class Aligner:
     def _align(self, words: list[str]) -> list[tuple | None]:
         """For each word, which begins with a space: numbers of tokens and groups, links, groups as text."""
         found = []
-        encoded = self._a.encode_batch(words, add_special_tokens=False)
+        encoded = self._a.encode_batch_fast(words, add_special_tokens=False)
         for word, a, b in zip(words, (e.ids for e in encoded), self._b.encode([word[1:] for word in words], num_threads=1), strict=True):
             a_bytes, b_bytes = [self._a_bytes[i] for i in a], [self._b_bytes[i] for i in b]
             raw = word.encode("utf-8", "replace")
-            found.append(_aligned(a, b, a_bytes, b_bytes) if b"".join(a_bytes) == raw == b"".join(b_bytes) else None)
+            same = b"".join(a_bytes) == raw == b"".join(b_bytes)
+            found.append(_aligned(a, b, [*map(len, a_bytes)], [*map(len, b_bytes)]) if same else None)
         return found
 
     def words(self, texts: list[str]) -> list[list[tuple | None]]:
@@ -95,22 +97,30 @@ class Aligner:
         return [[known[word] if word in known else now[word] for word in words] for words in split]
 
 
-def _aligned(a: list[int], b: list[int], a_bytes: list[bytes], b_bytes: list[bytes]) -> tuple[int, int, int, bytes, str]:
+def _aligned(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> tuple[int, int, int, bytes, str]:
     """Numbers of tokens and groups, the linked id pairs (A in the upper half) and the groups as text.
 
     Every stretch between two neighbouring token ends, of either kind, lies in one token of
     each, and every overlap is one such stretch.
     """
-    a_ends, b_ends = np.cumsum([len(x) for x in a_bytes]), np.cumsum([len(x) for x in b_bytes])
-    ends = np.union1d(a_ends, b_ends)
-    in_a, in_b = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
-    links = np.array(a, np.uint64)[in_a] << np.uint64(32) | np.array(b, np.uint64)[in_b]
-    common = np.intersect1d(a_ends, b_ends)
-    groups, i, j = [], 0, 0
-    for k, m in zip(np.searchsorted(a_ends, common) + 1, np.searchsorted(b_ends, common) + 1, strict=True):
-        groups.append(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
-        i, j = k, m
-    return len(a), len(b), len(groups), links.tobytes(), ";".join(groups)
+    links, groups = array("Q"), []
+    i = j = a_start = b_start = 0
+    ahead = a_sizes[0] - b_sizes[0]  # bytes by which A's token ends later than B's
+    while True:
+        links.append(a[i] << 32 | b[j])
+        if ahead == 0:
+            i, j = i + 1, j + 1
+            groups.append(f"{a[a_start]}|{b[b_start]}" if i - a_start == j - b_start == 1 else f"{','.join(map(str, a[a_start:i]))}|{','.join(map(str, b[b_start:j]))}")
+            if i == len(a):
+                return i, j, len(groups), links.tobytes(), ";".join(groups)
+            a_start, b_start = i, j
+            ahead = a_sizes[i] - b_sizes[j]
+        elif ahead < 0:
+            i += 1
+            ahead += a_sizes[i]
+        else:
+            j += 1
+            ahead -= b_sizes[j]
 
 
 @lru_cache(1)
