@@ -50,6 +50,8 @@ FEATURES = [
     "disguised", "repeated", "length",
 ]
 
+OPENING = "\"'([{<*_-¡¿«„“‘"
+
 _REPEATED = re.compile(r"(\w)\1\1")
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 _MIXED = re.compile(r"[^\W\d_][0-9@$!*]+[^\W\d_]")
@@ -74,14 +76,14 @@ class WordKinds(dict):
     def __init__(self, lexicon: frozenset[str]):
         super().__init__()
         self.lexicon = lexicon
+        self._heads = {stem.lstrip("=")[:SHORTEST_STEM] for stem in lexicon}
 
     def __missing__(self, word: str) -> int:
-        plain = plain_word(word)
-        letters = [c for c in word if c.isalpha()]
+        plain = word.lower() if word.isalpha() else plain_word(word)
         kinds = (
-            IN_LEXICON * any(stem in self.lexicon for stem in stems(plain)) | SECOND * (plain in SECOND_PERSON)
-            | SHOUTED * (len(letters) > 1 and all(c.isupper() for c in letters)) | CAPITAL * (bool(letters) and letters[0].isupper())
-            | DISGUISED * bool(_MIXED.search(word)) | REPEATED * bool(_REPEATED.search(word))
+            IN_LEXICON * (plain[:SHORTEST_STEM] in self._heads and not self.lexicon.isdisjoint(stems(plain)))
+            | SECOND * (plain in SECOND_PERSON) | SHOUTED * (word.isupper() and len(plain) > 1) | CAPITAL * (word.lstrip(OPENING)[:1].isupper())
+            | DISGUISED * (not word.isalpha() and bool(_MIXED.search(word))) | REPEATED * bool(_REPEATED.search(word))
         )
         if len(word) < 60:
             if len(self) > 300_000:
@@ -151,26 +153,29 @@ def _with_margin(rows: DataFrame, trees: Model) -> DataFrame:
     return scored.withColumn("margin", vector_to_array("rawPrediction")[1])
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per row of docs: doc_id, score (0 to 1) and predicted (1 from a score of 0.7).
 
-    ``labelled`` has text and label (1 toxic, 0 not; rows with NULL in either are left out);
-    at most SAMPLE_PER_LABEL texts of each label are used. Equal texts get equal scores, and
+    ``labels`` has the doc_id and label (1 toxic, 0 not; other rows are left out) of texts
+    to learn from; at most SAMPLE_PER_LABEL of each label are used. Equal texts get equal scores, and
     so do all texts without a word, NULL included. If only one label occurs it is the score
     of all texts, and without any labels the score is 0. Repeated rows of docs keep their own
     rows, an empty table gives none. Other columns are ignored.
     """
-    rows = labelled.where("text is not null and label in (0, 1)").select("text", F.col("label").cast("int").alias("label"), F.xxhash64("text").alias("draw"))
+    rows = labels.where("doc_id is not null and label in (0, 1)").select("doc_id", F.col("label").cast("int").alias("label"))
     counts = {row.label: row["count"] for row in rows.groupBy("label").count().collect()}
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     if len(counts) < 2:
         score = F.lit(float(max(counts, default=0)))
         return texts.select("doc_id", score.alias("score"), (score >= TOXIC_SCORE).cast("int").alias("predicted"))
 
-    # A text is drawn by its hash, with room for chance, so no text is moved or sorted for it.
+    # Drawn by a hash of the id, with room for chance, so that only ids are looked at and only
+    # drawn texts are moved.
     chance = {label: min(1.0, 0.95 * SAMPLE_PER_LABEL / n) for label, n in counts.items()}
-    drawn = F.pmod(F.shiftrightunsigned("draw", 8), F.lit(1_000_000)) < F.when(F.col("label") == 1, chance[1] * 1e6).otherwise(chance[0] * 1e6)
-    sample = saved(rows.where(drawn), "toxicity-sample")
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
+    drawn = rows.where(place < F.when(F.col("label") == 1, chance[1]).otherwise(chance[0]))
+    sample = texts.where("text is not null").join(F.broadcast(drawn), "doc_id").select("text", "label", F.xxhash64("text").alias("draw"))
+    sample = saved(sample, "toxicity-sample")
     lexicon = learn_lexicon(sample)
     described = saved(text_features(sample.select("label", "draw", "text"), lexicon).coalesce(4), "toxicity-features")
 
@@ -195,5 +200,5 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     docs = read(spark, tables, "documents")
     held_out: Column = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = read(spark, tables, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
-    scored = score_toxicity(docs, docs.select("doc_id", "text").join(labels, "doc_id"))
+    scored = score_toxicity(docs, labels)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")

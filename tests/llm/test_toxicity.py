@@ -21,10 +21,12 @@ def made_up(rng: random.Random, toxic: bool) -> str:
 
 def test_held_out_texts(spark):
     rng = random.Random(4)
-    labelled = spark.createDataFrame([(i, made_up(rng, i % 5 == 0), int(i % 5 == 0), "x", 1) for i in range(500)], DOCS)
+    learned = [(2000 + i, made_up(rng, i % 5 == 0), int(i % 5 == 0)) for i in range(500)]
     texts = [(i, made_up(rng, i % 2 == 0)) for i in range(200)]
     odd = [(1000, None), (1001, ""), (1002, " \t"), (1003, "lamo " * 200_000), (1004, "you grumb4k " * 9), (None, "tiru"), (7, texts[7][1]), (7, texts[7][1])]
-    found = score_toxicity(spark.createDataFrame([(*row, None, "x", 1) for row in texts + odd], DOCS), labelled).collect()
+    docs = spark.createDataFrame([(*row[:2], None, "x", 1) for row in texts + odd + learned], DOCS)
+    labels = spark.createDataFrame([(i, label, "x") for i, _, label in learned] + [(1000, 1, "x"), (None, 1, "x"), (3, None, "x")], "doc_id long, label int, text string")
+    found = [row for row in score_toxicity(docs, labels).collect() if (row.doc_id or 0) < 2000]
     assert sorted(str(row.doc_id) for row in found) == sorted(str(i) for i, _ in texts + odd)
     assert all(0 <= row.score <= 1 and row.predicted == int(row.score >= 0.7) for row in found)
     by_id = {row.doc_id: row for row in found}
@@ -36,8 +38,8 @@ def test_held_out_texts(spark):
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0.0), ([0, 0], 0.0), ([1], 1.0), ([None], 0.0)])
 def test_without_both_labels(spark, labels, score):
-    labelled = spark.createDataFrame([(i, "lamo", label, "x", 1) for i, label in enumerate(labels)], DOCS)
-    found = score_toxicity(spark.createDataFrame([(1, "a", None, "x", 1)], DOCS), labelled).collect()
+    labels = spark.createDataFrame([(i, "lamo", label, "x", 1) for i, label in enumerate(labels)], DOCS)
+    found = score_toxicity(spark.createDataFrame([(1, "a", None, "x", 1)], DOCS), labels).collect()
     assert [(row.doc_id, row.score, row.predicted) for row in found] == [(1, score, int(score))]
 
 
