@@ -7,9 +7,9 @@ block the totals of its own n-grams. No block, shard or machine ever holds the w
 model, a very common word costs one entry per block, and no n-gram is left out.
 
 A block then builds a trie of the n-grams it can ask for. A level stores, for every node of
-the level above, the sorted ids of the words that may follow; the node makes the sequence
-monotone, so it is Elias-Fano coded too. Probabilities are quantised to 16 bits. Levels lie
-in a memory-mapped file and are searched for the successor of (node, word).
+the level above, a pointer to its successors and their sorted words, both Elias-Fano coded,
+and probabilities quantised to 16 bits. Levels lie in a memory-mapped file. A word is
+searched among the successors of its context, and only these are decoded.
 
 A chance after a context is mixed with the chance after the next shorter one. How much the
 shorter one counts depends on how often the context was seen; the weight is the one that
@@ -36,9 +36,13 @@ ORDER = 3
 # Weights of the shorter context to choose from, one for each power of two of the context's count.
 WEIGHTS = np.array([0.02, 0.1, 0.3, 0.5, 0.7, 0.9, 0.97, 0.999])
 COUNT_CLASSES = 40
-BLOCK_WORDS = 2_000_000
-SHARD_WORDS = 1_000_000
-KEY_BITS = 40  # of a hash inside its shard
+# A task holds a block or a shard at a time, in some twenty arrays of its size. Larger ones make
+# fewer rows to shuffle: there is one for each block and shard.
+BLOCK_WORDS = 500_000
+SHARD_BYTES = 8_000_000
+KEY_BITS = 44  # of a hash inside its shard
+STEP_BYTES = 64
+SEARCHED_AT_ONCE = 1 << 16
 END = np.uint64(0x5DEECE66D)
 LOG_STEP = 1 / 2048
 
@@ -62,30 +66,66 @@ def unpack_monotone(packed: bytes) -> np.ndarray:
     return values.view(np.uint64).ravel() | (high.astype(np.uint64) << np.uint64(8 * low_bytes))
 
 
+class MonotoneList:
+    """Reads parts of an Elias-Fano code without decoding the rest."""
+
+    def __init__(self, packed: np.ndarray):
+        self._n, self._low_bytes = struct.unpack_from("<qb", packed[:9].tobytes())
+        self._low = packed[9 : 9 + self._n * self._low_bytes].reshape(self._n, self._low_bytes)
+        self._steps = packed[9 + self._n * self._low_bytes :]
+        self._before = np.zeros(-(-len(self._steps) // STEP_BYTES) + 1, np.int64)  # values that begin before each stretch of steps
+        np.cumsum(np.add.reduceat(np.bitwise_count(self._steps).astype(np.int64), np.arange(0, len(self._steps), STEP_BYTES)), out=self._before[1:])
+
+    def part(self, start: int, stop: int) -> np.ndarray:
+        """The values from one place up to another."""
+        if stop <= start:
+            return np.zeros(0, np.uint64)
+        first, last = np.searchsorted(self._before, start, "right") - 1, np.searchsorted(self._before, stop, "left")
+        ones = np.flatnonzero(np.unpackbits(self._steps[first * STEP_BYTES : last * STEP_BYTES]))
+        high = ones[start - self._before[first] :][: stop - start] + first * STEP_BYTES * 8 - np.arange(start, stop)
+        values = np.zeros((stop - start, 8), np.uint8)
+        values[:, : self._low_bytes] = self._low[start:stop]
+        return values.view(np.uint64).ravel() | (high.astype(np.uint64) << np.uint64(8 * self._low_bytes))
+
+
 class Level:
-    """Successors of the nodes of one level up, with a quantised log probability and back-off weight each."""
+    """One level of the trie: for each context, a node of the level above, the words that follow it.
 
-    def __init__(self, keys: np.ndarray, logs: np.ndarray, backoffs: np.ndarray):
-        packed = pack_monotone(keys, int(keys[-1]).bit_length() if len(keys) else 1)
+    ``pointers`` say where the successors of each context begin. The successors of a context
+    are sorted by word and lie behind those of the context before, so that both lists are
+    monotone. Each successor has a quantised log probability and back-off weight.
+    """
+
+    def __init__(self, contexts: np.ndarray, words: np.ndarray, n_contexts: int, n_words: int, logs: np.ndarray, backoffs: np.ndarray):
+        self._size, self._width = len(contexts), np.uint64(n_words)
+        pointers = np.searchsorted(contexts, np.arange(n_contexts + 1)).astype(np.uint64)
+        lists = [pack_monotone(pointers, self._size.bit_length() + 1), pack_monotone(contexts.astype(np.uint64) * self._width + words.astype(np.uint64), max(1, (n_contexts * n_words).bit_length()))]
         numbers = np.concatenate([np.rint(-part / LOG_STEP).clip(0, 65535).astype(np.uint16) for part in (logs, backoffs)])
         with tempfile.TemporaryFile() as file:  # has no name and goes with the mapping
-            file.write(numbers.tobytes() + packed)
+            file.write(numbers.tobytes() + lists[0] + lists[1])
             file.flush()
-            self._mapped = np.memmap(file, np.uint8, "r")
-        self._size = len(keys)
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """Positions of (node, word) keys; -1 where the node has no such successor."""
-        stored = unpack_monotone(self._mapped[4 * self._size :].tobytes())
-        at = np.searchsorted(stored, keys)
-        if not len(stored):
-            return np.full(len(keys), -1)
-        return np.where(stored[np.minimum(at, len(stored) - 1)] == keys, at, -1)
+            mapped = np.memmap(file, np.uint8, "r")
+        at = 4 * self._size
+        self._numbers = mapped[:at].view(np.uint16).reshape(2, -1)
+        self._pointers, self._successors = MonotoneList(mapped[at : at + len(lists[0])]), MonotoneList(mapped[at + len(lists[0]) :])
+
+    def find(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Nodes of the words after their contexts, both in order of context and word; -1 where a context has no such successor."""
+        found = np.full(len(contexts), -1)
+        for start in range(0, len(contexts), SEARCHED_AT_ONCE):
+            context, word = contexts[start : start + SEARCHED_AT_ONCE], words[start : start + SEARCHED_AT_ONCE]
+            bounds = self._pointers.part(int(context[0]), int(context[-1]) + 2).astype(np.int64)
+            successors = self._successors.part(int(bounds[0]), int(bounds[-1]))  # of these contexts alone
+            at = np.searchsorted(successors, context.astype(np.uint64) * self._width + word.astype(np.uint64))
+            # The first successor from this word on, if it still belongs to the context and is the word itself.
+            inside = np.flatnonzero(at + bounds[0] < bounds[context - context[0] + 1])
+            same = successors[at[inside]] - context[inside].astype(np.uint64) * self._width == word[inside].astype(np.uint64)
+            found[start + inside[same]] = at[inside[same]] + bounds[0]
+        return found
 
     def numbers(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Log10 probability and back-off weight of positions; 0 where there is none."""
-        numbers = self._mapped[: 4 * self._size].view(np.uint16).reshape(2, -1)
-        return tuple(np.where(at >= 0, part[at] * -LOG_STEP, 0.0) if self._size else np.zeros(len(at)) for part in numbers)
+        """Log10 probability and back-off weight of nodes; 0 where there is none."""
+        return tuple(np.where(at >= 0, part[at] * -LOG_STEP, 0.0) if self._size else np.zeros(len(at)) for part in self._numbers)
 
 
 def _ngram_hashes(tokens: np.ndarray, starts: np.ndarray, order: int) -> list[np.ndarray]:
@@ -262,29 +302,31 @@ def _scores(row: dict, order: int, tokens_seen: int, types: int, discount: float
     def backoff(n: int, counts: np.ndarray) -> np.ndarray:
         return np.where(counts > 0, np.log10(weights[n][_count_class(counts)]), 0.0) if n in weights else np.zeros(len(counts))
 
-    word, starts, width = block.word, block.starts, np.uint64(len(block.words))
+    word, starts = block.word, block.starts
     for n, (_, at, first) in enumerate(block.ngrams(order), 1):
         counts = np.concatenate(totals[n])
         if n == 1:
             seen = counts
             chance = np.where(seen > 0, seen - discount, discount * types) / tokens_seen if tokens_seen else np.ones(len(seen))
-            level = Level(np.arange(len(seen), dtype=np.uint64), np.log10(chance), backoff(2, seen))
+            level = Level(np.zeros(len(seen), np.int64), np.arange(len(seen)), 1, len(seen), np.log10(chance), backoff(2, seen))
+            size = len(seen)
             node, count = word, seen[word]
             log, back = level.numbers(word)
             at_start = block.end, seen[block.end], level.numbers(np.array([block.end]))[1][0]
             continue
         context, of_context, back = (_contexts(values, starts, start) for values, start in zip((node, count, back), at_start, strict=True))
         at_start = -1, 0, 0.0  # no longer context stands before a document
-        path = context[first].astype(np.uint64) * width + word[first].astype(np.uint64)
-        # An n-gram is stored if it was seen, and looked up once for all of its tokens.
-        order_of_paths = np.argsort(np.where(context[first] >= 0, path, np.uint64(2**64 - 1)))
-        stored = order_of_paths[(counts[order_of_paths] > 0) & (context[first[order_of_paths]] >= 0)]
+        # Each distinct n-gram that has a context is looked up once for all of its tokens.
+        asked = np.flatnonzero(context[first] >= 0)
+        asked = asked[np.lexsort((word[first[asked]], context[first[asked]]))]
+        stored = asked[counts[asked] > 0]
         tokens = first[stored]
         shorter = 10.0 ** back[tokens]
         mixed = shorter * 10.0 ** log[tokens] + (1 - shorter) * counts[stored] / of_context[tokens]
-        level = Level(path[stored], np.log10(mixed), backoff(n + 1, counts[stored]))
+        level = Level(context[tokens], word[tokens], size, len(seen), np.log10(mixed), backoff(n + 1, counts[stored]))
+        size = len(stored)
         nodes = np.full(len(first) + 1, -1)
-        nodes[order_of_paths] = level.find(path[order_of_paths])
+        nodes[asked] = level.find(context[first[asked]], word[first[asked]])
         node, count = nodes[at], np.append(counts, 0)[at]
         found, next_back = level.numbers(node)
         log, back = np.where(node >= 0, found, back + log), next_back
@@ -307,7 +349,7 @@ def score_texts(docs: DataFrame, learn_from: Column, order: int = ORDER) -> Data
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(learn_from, F.lit(False)).alias("trains"), F.col("text").cast("string").alias("text"))
     blocks = saved(_blocks(docs), "language-model-blocks")
     size = blocks.agg(F.sum(F.octet_length("words"))).first()[0] or 0
-    shard_bits = min(30, max(0, (size // SHARD_WORDS).bit_length()))
+    shard_bits = min(30, max(0, (size // SHARD_BYTES).bit_length()))
     lists = _shard_lists(blocks, order, shard_bits)
     totals = saved(lists.groupBy("n", "shard").applyInPandas(_add_up, "n int, shard int, block string, totals binary, sizes long, tokens long, types long, once long, twice long"), "language-model-totals")
     tokens, types, once, twice = (x or 0 for x in totals.where("n = 1").agg(*[F.sum(c) for c in ("tokens", "types", "once", "twice")]).first())
