@@ -67,6 +67,9 @@ EVENT_SCHEMA = _struct(
 # Bronze and Quarantine: decoded events plus the micro-batch that landed them.
 BRONZE_SCHEMA = StructType(EVENT_SCHEMA.fields + [StructField("ingest_batch", LongType(), True)])
 
+# The optional column of Bronze: the payload of a message that did not decode cleanly.
+CORRUPT_PAYLOAD = "corrupt_payload"
+
 # Silver: valid events with parsed time, line amount and processing time.
 SILVER_SCHEMA = _struct(
     ("event_id", StringType()),

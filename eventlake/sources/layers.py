@@ -34,7 +34,7 @@ def read_layer_stream(
 # Scheme and host of a file's URI; local paths occur both as file:/ and as file:///.
 _SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
-# Partition column of the Gold folder: one ``gold_batch=N`` folder per Gold batch.
+# Partition column of the Gold folder: a ``gold_batch=N`` folder per Gold batch, in that of its micro-batch.
 GOLD_PARTITION = "gold_batch"
 
 
@@ -54,17 +54,14 @@ def read_gold_files(spark: SparkSession, gold_path: str, batches: list[int] | No
     return df.select(*columns(GOLD_SCHEMA), rel.alias("source_file"))
 
 
-def partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
-    """Integer values of the ``<column>=<value>`` folders directly under ``path``, from the listing alone."""
-    prefix = f"{column}="
-    names = FileSystem(spark, path).list_names(path, dirs_only=True)
-    return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].lstrip("-").isdigit())
-
-
-def has_finished_files(spark: SparkSession, folder: str) -> bool:
-    """True when a folder directly holds at least one finished ``*.parquet`` data file."""
-    names = FileSystem(spark, folder).list_names(folder)
-    return any(n.endswith(".parquet") and not n.startswith(("_", ".")) for n in names)
+def gold_batches_on_disk(spark: SparkSession, gold_path: str) -> DataFrame:
+    """``batch_id`` of every Gold batch with a finished data file, from the file listing; no file is opened."""
+    listed = None
+    if FileSystem(spark, gold_path).exists(gold_path):
+        listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(gold_path)
+    if listed is None or GOLD_PARTITION not in listed.columns:
+        return spark.createDataFrame([], "batch_id bigint")
+    return listed.select(F.col(GOLD_PARTITION).cast("bigint").alias("batch_id")).distinct()
 
 
 def profile(df: DataFrame, layer: str) -> DataFrame:

@@ -35,6 +35,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(path, help="topic name with --servers, else its folder" if path == "topic" else f"{path} folder")
         if name == "bronze":
             command.add_argument("--servers", help="Kafka bootstrap servers")
+            command.add_argument("--keep-corrupt", action="store_true", help="keep the payloads of messages that do not decode cleanly")
         if name != "load":
             command.add_argument("--every", help="keep running with this trigger interval, such as '1 minute'")
     return parser
@@ -52,7 +53,7 @@ def run_command(spark: SparkSession, argv: list[str]) -> None:
             topic = Topic(name=args.topic, transport="kafka", servers=args.servers)
         else:
             topic = Topic(name=DEFAULT_TOPIC, transport="files", path=args.topic)
-        query = stages.start_bronze(spark, topic, args.bronze, args.checkpoint, trigger)
+        query = stages.start_bronze(spark, topic, args.bronze, args.checkpoint, trigger, keep_corrupt=args.keep_corrupt)
     elif args.command == "silver":
         query = stages.start_silver(spark, args.bronze, args.silver, args.quarantine, args.checkpoint, trigger)
     else:

@@ -22,16 +22,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlake.functions.codec import event_fields, parse_event
+from eventlake.functions.codec import event_fields, is_corrupt, parse_event
 from eventlake.operators.dedup import dedup_keep_null_keys, first_seen, unseen_in
 from eventlake.operators.quality import invalid_events, valid_events
 from eventlake.operators.refine import silver_transform
 from eventlake.operators.summary import item_events, order_summary
-from eventlake.schemas import BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA, columns
+from eventlake.schemas import BRONZE_SCHEMA, CORRUPT_PAYLOAD, GOLD_SCHEMA, SILVER_SCHEMA, columns
 from eventlake.sources.fs import FileSystem
 from eventlake.sources.layers import GOLD_PARTITION, read_layer, read_layer_stream
 from eventlake.sources.topic import Topic, read_topic_stream
-from eventlake.streaming.publish import bind_checkpoint, publish_batch, publish_partitions
+from eventlake.streaming.publish import bind_checkpoint, publish_batch
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -71,27 +71,37 @@ def run_to_end(query: StreamingQuery) -> None:
 
 # Bronze ---------------------------------------------------------------------------------
 
-def decode_messages(messages: DataFrame, batch_id: int) -> DataFrame:
-    """Messages -> Bronze rows: the eight decoded fields plus the landing batch id."""
-    parsed = messages.select(parse_event(F.col("value")).alias("e"))
-    return parsed.select(*event_fields(F.col("e")), F.lit(int(batch_id)).cast("bigint").alias("ingest_batch"))
+def decode_messages(messages: DataFrame, batch_id: int, keep_corrupt: bool = False) -> DataFrame:
+    """Messages -> Bronze rows: the eight decoded fields plus the landing batch id.
+
+    With ``keep_corrupt``, a message that does not decode cleanly also keeps its payload,
+    byte for byte, in ``corrupt_payload``.
+    """
+    parsed = messages.select("value", parse_event(F.col("value")).alias("e"))
+    fields = [*event_fields(F.col("e")), F.lit(int(batch_id)).cast("bigint").alias("ingest_batch")]
+    if keep_corrupt:
+        fields.append(F.when(is_corrupt(F.col("value"), F.col("e")), F.col("value")).alias(CORRUPT_PAYLOAD))
+    return parsed.select(*fields)
 
 
-def bronze_batch(bronze_path: str) -> BatchFn:
+def bronze_batch(bronze_path: str, keep_corrupt: bool = False) -> BatchFn:
     """Batch function of the Bronze stage: decode and publish; nothing is filtered."""
 
     def run(messages: DataFrame, batch_id: int) -> None:
-        publish_batch(decode_messages(messages, batch_id), bronze_path, batch_id)
+        publish_batch(decode_messages(messages, batch_id, keep_corrupt), bronze_path, batch_id)
 
     return run
 
 
 def start_bronze(spark: SparkSession, topic: Topic, bronze_path: str, checkpoint: str,
                  trigger: Trigger = Trigger(), max_per_trigger: int | None = None,
-                 name: str | None = None) -> StreamingQuery:
-    """Stream the topic from the earliest offset into Bronze."""
+                 name: str | None = None, keep_corrupt: bool = False) -> StreamingQuery:
+    """Stream the topic from the earliest offset into Bronze.
+
+    ``keep_corrupt`` adds the column ``corrupt_payload``; the later stages do not read it.
+    """
     stream = read_topic_stream(spark, topic, max_per_trigger).select("value")
-    return _start(stream, bronze_batch(bronze_path), checkpoint, [bronze_path], trigger, name)
+    return _start(stream, bronze_batch(bronze_path, keep_corrupt), checkpoint, [bronze_path], trigger, name)
 
 
 # Silver ---------------------------------------------------------------------------------
@@ -196,18 +206,17 @@ def gold_deltas(batch: DataFrame, landed_ids: dict[int, int]) -> DataFrame:
     )
     deltas = order_summary(batch, group=("ingest_batch",))
     tagged = deltas.join(F.broadcast(mapping), "ingest_batch").select(*columns(GOLD_SCHEMA))
-    # Range-partitioned on (batch, order) over every core: each Gold batch folder gets few
-    # files, neighbouring batches share a task, one large batch is still split across tasks by
-    # order range, and the explicit count keeps small outputs from collapsing into one writer.
-    return tagged.repartitionByRange(spark.sparkContext.defaultParallelism, "batch_id", "order_id")
+    # By ranges of (batch, order): each Gold batch folder gets few files, and a large batch is
+    # still split across tasks.
+    return tagged.repartitionByRange("batch_id", "order_id")
 
 
 def gold_batch(gold_path: str) -> BatchFn:
     """Batch function of the Gold stage: order deltas per landed Silver batch, appended to Gold.
 
-    Each Gold batch is its own ``gold_batch=N`` folder, published once and
-    whole, and every row also keeps its ``batch_id``; the loader finds pending
-    batches from the folder names and reads only their files. A batch without
+    Each Gold batch has its own ``gold_batch=N`` folder inside that of the micro-batch,
+    which appears at once, and every row also keeps its ``batch_id``; the loader finds
+    pending batches from the folder names and reads only their files. A batch without
     item events writes nothing, so ids have gaps.
     """
 
@@ -221,7 +230,7 @@ def gold_batch(gold_path: str) -> BatchFn:
         first = ids.first_id(micro_batch)
         mapping = {b: first + i for i, b in enumerate(landed)}
         tagged = gold_deltas(rows, mapping).withColumn(GOLD_PARTITION, F.col("batch_id"))
-        publish_partitions(tagged, gold_path, GOLD_PARTITION, micro_batch)
+        publish_batch(tagged, gold_path, micro_batch, partition_by=GOLD_PARTITION)
         ids.record(micro_batch, first, [int(b) for b in landed])
 
     return run
