@@ -14,7 +14,7 @@ from eventlake.session import build_session
 
 _MODULES = (
     "audit_queries", "backfill_queries", "codec_queries", "layer_queries", "monitor_queries",
-    "quality_queries", "refine_queries", "sales_queries", "serving_queries", "stream_queries",
+    "quality_queries", "refine_queries", "repair_queries", "sales_queries", "serving_queries", "stream_queries",
 )
 
 

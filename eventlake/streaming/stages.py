@@ -31,7 +31,7 @@ from eventlake.schemas import BRONZE_SCHEMA, CORRUPT_PAYLOAD, GOLD_SCHEMA, SILVE
 from eventlake.sources.fs import FileSystem
 from eventlake.sources.layers import GOLD_PARTITION, read_layer, read_layer_stream
 from eventlake.sources.topic import Topic, read_topic_stream
-from eventlake.streaming.publish import bind_checkpoint, publish_batch
+from eventlake.streaming.publish import bind_checkpoint, is_published, publish_batch
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -236,6 +236,22 @@ def gold_batch(gold_path: str) -> BatchFn:
     return run
 
 
+def publish_corrections(corrections: DataFrame, gold_path: str) -> int | None:
+    """Append corrections of order totals to Gold as one batch of their own; return its id, None without rows.
+
+    The ids of corrections count down from -1, apart from those of the stream, which may
+    run on meanwhile. The loader merges such a batch like any other.
+    """
+    spark = corrections.sparkSession
+    batch_id = -1
+    while is_published(spark, gold_path, batch_id):
+        batch_id -= 1
+    rows = corrections.select("*", F.lit(batch_id).cast("bigint").alias("batch_id")).select(*[
+        F.col(field.name).cast(field.dataType) for field in GOLD_SCHEMA])
+    rows = rows.withColumn(GOLD_PARTITION, F.col("batch_id"))
+    return batch_id if publish_batch(rows, gold_path, batch_id, partition_by=GOLD_PARTITION) else None
+
+
 def start_gold(spark: SparkSession, silver_path: str, gold_path: str, checkpoint: str,
                trigger: Trigger = Trigger(), name: str | None = None) -> StreamingQuery:
     """Tail Silver under its fixed schema and append per-batch order deltas to Gold.
