@@ -208,7 +208,7 @@ def gold_deltas(batch: DataFrame, landed_ids: dict[int, int]) -> DataFrame:
     tagged = deltas.join(F.broadcast(mapping), "ingest_batch").select(*columns(GOLD_SCHEMA))
     # By ranges of (batch, order): each Gold batch folder gets few files, and a large batch is
     # still split across tasks.
-    return tagged.repartitionByRange("batch_id", "order_id")
+    return tagged.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "batch_id", "order_id")
 
 
 def gold_batch(gold_path: str) -> BatchFn:
