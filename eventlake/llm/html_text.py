@@ -4,14 +4,15 @@ The events of the standard library's HTML parser are cut into lines, one for eac
 block of text. A line's ratio is its length over the tags seen since the line before.
 The ratios are smoothed with a Gaussian window and split at one standard deviation;
 the lines above it locate the content region: the article or main element around most of
-their text or, without one, the smallest element that holds all of them. All lines of the region are kept, but for elements that are never part of
-an article's text.
+their text or, without one, the part of the page from the first element with a good share
+of them to the last. All lines of the region are kept, but for elements that are never
+part of an article's text.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import numpy as np
@@ -37,14 +38,16 @@ DROPPED = frozenset(
     "aside audio button canvas datalist dialog footer form head header iframe menu nav noscript object script search select "
     "style svg template textarea title video".split()
 )
-# Words in class, id or role that mark menus, adverts, notices, comments and the like.
+# Classes, ids and roles of menus, adverts, notices, comments and the like. They count as a
+# whole: a class such as comments-open says something about the page, not about the element.
 DROPPED_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertisements banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice notices pager "
-    "pagination popup promo promoted promotion related reply replies respond search share sharing sidebar social sponsor "
-    "sponsored subscribe widget widgets".split()
+    "ad ads advert adverts advertisement advertisements ad-banner ad-container ad-slot adsbygoogle banner breadcrumb breadcrumbs "
+    "comment comments comment-form comment-list comments-area comments-section complementary consent contentinfo cookie cookies "
+    "cookie-banner cookie-consent cookie-notice disqus disqus_thread footer header main-menu main-nav masthead menu modal nav navbar "
+    "navigation newsletter newsletter-signup notice notices page-footer page-header pager pagination popup promo promoted promotion "
+    "related related-articles related-posts reply replies respond search search-form share share-buttons sharing sidebar side-bar "
+    "site-footer site-header site-nav skip-link social social-links social-share sponsor sponsored subscribe toolbar widget widgets".split()
 )
-NEGATIONS = frozenset("has is no with without".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 NOTHING: frozenset[str] = frozenset()
 
@@ -52,43 +55,57 @@ NOTHING: frozenset[str] = frozenset()
 WINDOW = np.exp(-0.5 * np.arange(-3, 4) ** 2)
 WINDOW /= WINDOW.sum()
 
+# Share of the dense text that makes an element of a page without an article element a part of the content.
+LEAST_SHARE = 0.15
 
-def _named_as_dropped(attrs: list[tuple[str, str | None]]) -> str | None:
-    """The word in class, id or role that marks an element as no part of the article."""
+
+def _named_as_dropped(attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether an element is hidden or named as no part of the article."""
     for name, value in attrs:
         if name in ("hidden", "aria-hidden") and value != "false":
-            return name
-        if name in ("class", "id", "role") and value:
-            for token in value.lower().split():
-                parts = re.split("[-_]+", token)
-                if parts[0] not in NEGATIONS:
-                    for word in (token, parts[0], parts[-1]):
-                        if word in DROPPED_NAMES:
-                            return word
-    return None
+            return True
+        if name in ("class", "id", "role") and value and not DROPPED_NAMES.isdisjoint(value.lower().split()):
+            return True
+    return False
+
+
+@dataclass
+class _Container:
+    tag: str
+    parent: int
+    named: bool = False  # as a menu, an advert or the like
+    has_article: bool = False
+
+
+@dataclass
+class _Line:
+    text: str
+    tags: int  # since the line before
+    inside: int
+    block: str  # innermost block element that began before the text, empty after one has ended
 
 
 class _Lines(HTMLParser):
-    """Collects (text, tags since the line before, container) for each line outside dropped elements.
+    """Collects the lines of a page outside elements that never hold an article's text.
 
     Only containers and what lies in dropped elements are kept on the stack of open
     elements, each with the tags that bring text back inside it: None if text is kept,
-    headings in the header of an article, an article in a form.
+    headings and paragraphs in the header of an article, an article in a form.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []
-        self.containers: list[tuple[str, int]] = [("html", -1)]  # tag and parent
+        self.lines: list[_Line] = []
+        self.containers = [_Container("html", -1)]
         self._open: list[tuple[str, int, frozenset[str] | None]] = [("html", 0, None)]
         self._pieces: list[str] = []
-        self._tags = 0
+        self._tags, self._articles, self._block = 0, 0, ""
 
     def _end_line(self) -> None:
         text = " ".join("".join(self._pieces).split())
         self._pieces.clear()
         if text:
-            self.lines.append((text, self._tags, self._open[-1][1]))
+            self.lines.append(_Line(text, self._tags, self._open[-1][1], self._block))
             self._tags = 0
 
     def _close(self, tag: str) -> None:
@@ -97,18 +114,25 @@ class _Lines(HTMLParser):
                 del self._open[i:]
                 return
 
-    def _restoring(self, tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str] | None:
+    def _close_implied(self, tag: str) -> None:
+        """Close the element that a new one ends without an end tag, also from inside an open inline element."""
+        for i in range(len(self._open) - 1, 0, -1):
+            name = self._open[i][0]
+            if name == tag and tag in SELF_CLOSING or name == "p" and tag in BLOCKS:
+                del self._open[i:]
+                return
+            if name in BLOCKS:
+                return
+
+    def _restoring(self, tag: str) -> frozenset[str] | None:
         around = self._open[-1][2]
         if around is not None:
-            return None if tag in around else around
-        if tag in ("html", "body", "main"):
-            return None
-        reason = tag if tag in DROPPED else _named_as_dropped(attrs) if attrs else None
-        if reason == "header" and any(name == "article" for name, _, _ in self._open):
-            return HEADINGS
-        if reason == "form":
+            return None if tag in around else NOTHING if tag in DROPPED else around
+        if tag == "header" and any(name == "article" for name, _, _ in self._open):
+            return HEADINGS | {"p"}
+        if tag == "form":
             return frozenset(("article", "main"))
-        return None if reason is None else NOTHING
+        return NOTHING if tag in DROPPED else None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -120,15 +144,22 @@ class _Lines(HTMLParser):
             return
         if tag == "body":
             self._close("head")
-        last = self._open[-1][0]
-        if last in SELF_CLOSING and (last == tag or last == "p" and tag in BLOCKS):
-            self._open.pop()
-        restoring = self._restoring(tag, attrs)
+        self._close_implied(tag)
+        self._block = tag if tag in BLOCKS else self._block
+        restoring = self._restoring(tag)
         inside = self._open[-1][1]
-        if tag in CONTAINERS:
-            self.containers.append((tag, inside))
+        named = tag not in ("html", "body") and bool(attrs) and _named_as_dropped(attrs)
+        if tag in CONTAINERS or named:
+            self.containers.append(_Container(tag, inside, named))
             inside = len(self.containers) - 1
-        if tag in CONTAINERS or restoring is not None or self._open[-1][2] is not None:
+        # Later article elements may be comments or teasers.
+        if tag in ("main", "h1") or tag == "article" and not self._articles:
+            around = inside if tag == "h1" else self.containers[inside].parent
+            while around > 0 and not self.containers[around].has_article:
+                self.containers[around].has_article = True
+                around = self.containers[around].parent
+        self._articles += tag == "article"
+        if tag in CONTAINERS or named or restoring is not None or self._open[-1][2] is not None:
             self._open.append((tag, inside, restoring))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -139,6 +170,7 @@ class _Lines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self._end_line()
+            self._block = ""
         self._tags += 1
         self._close(tag)
 
@@ -151,35 +183,64 @@ class _Lines(HTMLParser):
         self._end_line()
 
 
-def _dense_lines(lines: list[tuple[str, int, int]]) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each line's smoothed text-to-tag ratio is at least one standard deviation, and whether its own is too."""
-    ratios = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
+def _dense_lines(lines: list[_Line]) -> np.ndarray:
+    """Whether each line's smoothed text-to-tag ratio is at least one standard deviation."""
+    ratios = np.array([len(line.text) / max(1, line.tags) for line in lines])
     smooth = np.convolve(np.pad(ratios, 3, mode="edge"), WINDOW, "valid")
-    dense = smooth >= smooth.std()
-    return dense, dense & (ratios >= smooth.std())
+    return (smooth >= smooth.std()) & (ratios >= smooth.std())
+
+
+def _within(containers: list[_Container], chosen: Callable[[int], bool]) -> list[bool]:
+    """Whether each container is a chosen one or lies in one; parents come before their children."""
+    within: list[bool] = []
+    for i, container in enumerate(containers):
+        within.append(chosen(i) or container.parent >= 0 and within[container.parent])
+    return within
 
 
-def _content_region(parser: _Lines) -> int:
-    """The article or main element around most of the dense text, or the smallest container with all dense lines.
+def _without_named(parser: _Lines) -> list[_Line]:
+    """The lines outside elements named as no part of the article.
 
-    Lines that are dense only by their neighbours, such as a menu beside the text, do not widen the region.
+    An element keeps its text, whatever its name, if the article lies in it or if there is
+    no text without it.
     """
-    containers, weight, cores = parser.containers, [0] * len(parser.containers), [0] * len(parser.containers)
-    for (text, _, inside), dense, core in zip(parser.lines, *_dense_lines(parser.lines), strict=True):
-        weight[inside] += len(text) * bool(dense)
-        cores[inside] += bool(core)
-    for i in range(len(containers) - 1, 0, -1):  # children come after their parents
-        weight[containers[i][1]] += weight[i]
-        cores[containers[i][1]] += cores[i]
+    containers = parser.containers
+    dropped = _within(containers, lambda i: containers[i].named and not containers[i].has_article)
+    return [line for line in parser.lines if not dropped[line.inside]] or parser.lines
+
+
+def _content(lines: list[_Line], containers: list[_Container]) -> list[_Line]:
+    """The lines of the content region."""
+    dense = _dense_lines(lines)
+    weight = [0] * len(containers)
+    for line, is_dense in zip(lines, dense, strict=True):
+        weight[line.inside] += len(line.text) * bool(is_dense)
+    for i in range(len(containers) - 1, 0, -1):
+        weight[containers[i].parent] += weight[i]
     region = max((i for i, w in enumerate(weight) if 2 * w > weight[0]), default=0)
     around = region
-    while around > 0:
-        if containers[around][0] in ("article", "main"):
-            return around
-        around = containers[around][1]
-    while cores[region] < cores[0]:
-        region = containers[region][1]
-    return region
+    while around > 0 and containers[around].tag not in ("article", "main"):
+        around = containers[around].parent
+    if around > 0:
+        inside = _within(containers, lambda i: i == around)
+        return [line for line in lines if inside[line.inside]]
+
+    # Up to the element of which no child holds nearly all of the text.
+    while region > 0 and weight[region] < (1 - LEAST_SHARE) * weight[0]:
+        region = containers[region].parent
+    inside = _within(containers, lambda i: i == region)
+    lines, dense = zip(*((line, d) for line, d in zip(lines, dense, strict=True) if inside[line.inside]), strict=True)
+
+    def counts(line: _Line, is_dense: bool) -> bool:
+        part = line.inside
+        while part != region and containers[part].parent != region:
+            part = containers[part].parent
+        if part == region:
+            return bool(is_dense) or line.block == "p" or line.block in HEADINGS
+        return line.block == "h1" or weight[part] >= LEAST_SHARE * weight[0] > 0
+
+    content = [i for i, (line, is_dense) in enumerate(zip(lines, dense, strict=True)) if counts(line, is_dense)]
+    return list(lines[content[0] : content[-1] + 1]) if content else list(lines)
 
 
 def main_text(html: str | None) -> str:
@@ -187,13 +248,8 @@ def main_text(html: str | None) -> str:
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
-    if not parser.lines:
-        return ""
-    region = _content_region(parser)
-    within = [False] * len(parser.containers)
-    for i, (_, parent) in enumerate(parser.containers):
-        within[i] = i == region or parent >= 0 and within[parent]
-    return "\n\n".join(text for text, _, inside in parser.lines if within[inside])
+    lines = _without_named(parser)
+    return "\n\n".join(line.text for line in _content(lines, parser.containers)) if lines else ""
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
