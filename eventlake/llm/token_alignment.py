@@ -55,6 +55,8 @@ class Aligner:
         import sentencepiece
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
+
         self._a = Tokenizer.from_str(byte_level.decode())
         self._a.encode_special_tokens = True
         self._a.no_truncation()
@@ -74,12 +76,11 @@ class Aligner:
 
     def _align(self, words: list[str]) -> list[tuple | None]:
         """For each word, which begins with a space: numbers of tokens and groups, links, groups as text."""
-        found = []
+        found, a_of, b_of = [], self._a_bytes.__getitem__, self._b_bytes.__getitem__
         encoded = self._a.encode_batch_fast(words, add_special_tokens=False)
         for word, a, b in zip(words, (e.ids for e in encoded), self._b.encode([word[1:] for word in words], num_threads=1), strict=True):
-            a_bytes, b_bytes = [self._a_bytes[i] for i in a], [self._b_bytes[i] for i in b]
-            raw = word.encode("utf-8", "replace")
-            same = b"".join(a_bytes) == raw == b"".join(b_bytes)
+            a_bytes, b_bytes = [*map(a_of, a)], [*map(b_of, b)]
+            same = b"".join(a_bytes) == word.encode("utf-8", "replace") == b"".join(b_bytes)
             found.append(_aligned(a, b, [*map(len, a_bytes)], [*map(len, b_bytes)]) if same else None)
         return found
 
@@ -249,14 +250,14 @@ def pair_counts(blocks: DataFrame) -> DataFrame:
 
 def _returned(rows: pa.Table) -> pa.Table:
     """The documents of one block with what the counts of their links add up to."""
-    is_list = pc.is_valid(rows.column("a"))
-    lists, documents = rows.filter(is_list), rows.filter(pc.invert(is_list))
+    lists, documents, scores = (rows.filter(pc.is_valid(rows.column(name))) for name in ("planes", "place", "links"))
+    lists, scores = (part.sort_by([("a", "ascending"), ("b", "ascending")]) for part in (lists, scores))  # the same pairs
     n_best, count_sum = np.zeros(len(documents), np.int64), np.zeros(len(documents), np.int64)
     if len(lists):
         planes = pa.concat_arrays(lists.column("planes").chunks)
         offsets = np.frombuffer(planes.buffers()[1], np.int32)[planes.offset : planes.offset + len(planes) + 1]
         entries = np.frombuffer(planes.buffers()[2], np.uint32, (offsets[-1] - offsets[0]) // 4, offsets[0])
-        links, most = (lists.column(name).to_numpy() for name in ("links", "most"))
+        links, most = (scores.column(name).to_numpy() for name in ("links", "most"))
         owner = np.repeat(np.arange(len(lists)), np.diff(offsets) // 4)
         for start in range(0, len(entries), 1 << 20):
             entry, places, times = unpack_planes(entries[start : start + (1 << 20)])
@@ -286,10 +287,11 @@ def align_tokens(docs: DataFrame, byte_level: bytes, pieces: bytes) -> DataFrame
     """
     blocks = saved(_aligned_blocks(docs, byte_level, pieces), "aligned-blocks")
     counts = saved(pair_counts(blocks), "aligned-pairs").select("a", "b", "links", "most")
-    lists = blocks.where("a is not null").select("block", "a", "b", "planes").join(counts, ["a", "b"])
+    lists = blocks.where("a is not null").select("block", "a", "b", "planes")
+    scores = lists.select("block", "a", "b").join(counts, ["a", "b"])
     documents = blocks.where("a is null").select("block", "place", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256")
-    both = documents.unionByName(lists, allowMissingColumns=True)
-    return both.groupBy("block").applyInArrow(_returned, _ALIGNED)
+    everything = documents.unionByName(lists, allowMissingColumns=True).unionByName(scores, allowMissingColumns=True)
+    return everything.groupBy("block").applyInArrow(_returned, _ALIGNED)
 
 
 def document_token_alignments(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
