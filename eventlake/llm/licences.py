@@ -11,6 +11,8 @@ its lines, and each line may be a notice of its own.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -101,13 +103,43 @@ RULES = [
     ("Zlib", ["zlib-grant"]),
 ]
 
+# Names by which one-line notices call a licence: "This project is licensed under the MIT License".
+NAMES = {
+    "MIT": ["MIT License"],
+    "ISC": ["ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
+    "Apache-2.0": ["Apache License 2.0", "Apache License, Version 2.0", "Apache 2.0 License"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, version 2.0"],
+    "GPL-2.0-only": ["GNU General Public License v2.0", "GNU General Public License, version 2"],
+    "GPL-3.0-only": ["GNU General Public License v3.0", "GNU General Public License, version 3"],
+    "LGPL-3.0-only": ["GNU Lesser General Public License v3.0", "GNU Lesser General Public License, version 3"],
+    "AGPL-3.0-only": ["GNU Affero General Public License v3.0", "GNU Affero General Public License, version 3"],
+    "CC-BY-4.0": ["Creative Commons Attribution 4.0 International License"],
+    "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-NC-4.0": ["Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-ND-4.0": ["Creative Commons Attribution-NoDerivatives 4.0 International License"],
+}
+NOTICES = {name: licence for licence, names in NAMES.items() for name in names}
+
+# Parts of normalised sentences in which texts of the same licence differ, and how they are read.
+VARIANTS = [
+    (r"^neither the names? of .+? n?or (?:the )?names? of (?:its|their|the|any) contributors ", "neither the name of the copyright holder nor the names of its contributors "),
+    (r" including the next paragraph ", " "),
+    (r"^(?:this|the) (?:\S+ ){1,4}?is (?:licensed|released|distributed|made available) under ", "licensed under "),
+    (r"^(licensed|released) under (?:the terms of )?(?:the |an? )?", "$1 under "),
+    (r"(?<=^(?:licensed|released) under .{1,99}) see (?:the )?(?:file )?licen[cs]e(?: \S+){0,6}$", ""),
+]
+MAY_VARY = r"^neither the name| next paragraph |^(?:licensed|released) under |^(?:this|the) (?:\S+ ){1,5}under "
+
 # Sentences end at a mark before white space, or at a line without letters and digits. An address on a line of its own belongs to the sentence before it.
 LINE_END = r"(?:\r\n?|\n)"
-SENTENCE_END = rf"(?<=[.!?:])(?<! v\.)(?<!SPDX-License-Identifier:)\s+|{LINE_END}(?:[^\p{{L}}\p{{N}}\r\n]*+{LINE_END})++(?![^\p{{L}}\p{{N}}\r\n]*+https?://)"
+SENTENCE_END = rf"(?<=[.!?:])(?<! v\.)(?<! (?:Inc|Ltd|Corp)\.)(?<! Co\.)(?<!SPDX-License-Identifier:)\s+|{LINE_END}(?:[^\p{{L}}\p{{N}}\r\n]*+{LINE_END})++(?![^\p{{L}}\p{{N}}\r\n]*+https?://)"
 COMMENT_WORD = r"(?m)^[ \t]*(?:dnl|REM|rem)[ \t]"  # comment marks made of letters
 # Identifiers joined by AND, OR and WITH; what follows WITH is an exception and no licence.
 SPDX_LINE = r"SPDX-License-Identifier:[ \t]*(\(*[\w.+:-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+:-]+\)*)*)"
-MOST_LINES = 20  # of a known sentence that follows other lines without a full stop
+# Every line of a sentence has a word, so a known sentence has no more lines than words (and some for a holder's name).
+MOST_LINES = max(len(words.split()) for words in SENTENCES.values()) + 20
 MOST_BETWEEN = 2  # other sentences that may stand between two of a rule
 
 
@@ -116,12 +148,24 @@ def normalised(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
 
 
+def _canonical(words: Column) -> Column:
+    """A normalised sentence with names and additions that vary between texts of a licence put in one form."""
+    read_as = words
+    for pattern, form in VARIANTS:
+        read_as = F.regexp_replace(read_as, pattern, form)
+    return F.when(words.rlike(MAY_VARY), read_as).otherwise(words)
+
+
+# First words of the known sentences; others need not be looked for inside a paragraph.
+BEGINNINGS = r"(?i)^\W*(?:(?:this|the)\b|" + "|".join(sorted({re.split(r"\W+", words)[0] for words in SENTENCES.values()})) + r")\b"
+
+
 def _candidates(sentence: Column) -> Column:
     """(line, raw) for each text in a sentence that may be a known one: from any line to the end, and each line."""
     lines = F.split(sentence, LINE_END)
 
     def from_line(line: Column, i: Column) -> Column:
-        rest = F.when((i == 0) | (i >= F.size(lines) - MOST_LINES), F.array_join(F.slice(lines, i + 1, F.size(lines)), " "))
+        rest = F.when((i == 0) | (i >= F.size(lines) - MOST_LINES) & line.rlike(BEGINNINGS), F.array_join(F.slice(lines, i + 1, F.size(lines)), " "))
         return F.array(F.struct(i.alias("line"), line.alias("raw")), F.struct(i.alias("line"), rest.alias("raw")))
 
     whole = F.array(F.struct(F.lit(0).alias("line"), sentence.alias("raw")))
@@ -146,14 +190,17 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     one document; documents without doc_id are left out. Other columns are ignored.
     """
     spark = docs.sparkSession
-    known = spark.createDataFrame(list(SENTENCES.items()), "sentence string, words string").select("sentence", normalised(F.col("words")).alias("words"))
-    rules = spark.createDataFrame(RULES, "licence string, sentences array<string>")
+    notices = [(name, f"Licensed under the {name}") for name in NOTICES]
+    known = spark.createDataFrame([*SENTENCES.items(), *notices], "sentence string, words string")
+    known = known.select("sentence", _canonical(normalised(F.col("words"))).alias("words"))
+    known = known.groupBy("words").agg(F.min_by("sentence", F.col("sentence").isin(list(NOTICES))).alias("sentence"))
+    rules = spark.createDataFrame([*RULES, *((licence, [name]) for name, licence in NOTICES.items())], "licence string, sentences array<string>")
     longest = max(len(ids) for _, ids in RULES)
 
     sentences = F.posexplode(F.split(F.regexp_replace("text", COMMENT_WORD, ""), SENTENCE_END)).alias("at", "sentence")
     split = docs.where("doc_id is not null").select("doc_id", sentences)
     split = split.select("doc_id", "at", F.inline(_candidates(F.col("sentence"))))
-    found = split.select("doc_id", "at", "line", normalised(F.col("raw")).alias("words")).join(F.broadcast(known), "words").select("doc_id", "at", "line", "sentence")
+    found = split.select("doc_id", "at", "line", _canonical(normalised(F.col("raw"))).alias("words")).join(F.broadcast(known), "words").select("doc_id", "at", "line", "sentence")
 
     in_order = Window.partitionBy("doc_id").orderBy("at", "line")
     following = F.array(*[F.lead(F.struct("at", "sentence"), i).over(in_order) for i in range(longest)])
