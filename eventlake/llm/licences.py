@@ -134,7 +134,7 @@ MAY_VARY = r"^neither the name| next paragraph |^(?:licensed|released) under |^(
 
 # Sentences end at a mark before white space, or at a line without letters and digits. An address on a line of its own belongs to the sentence before it.
 LINE_END = r"(?:\r\n?|\n)"
-SENTENCE_END = rf"(?<=[.!?:])(?<! v\.)(?<! (?:Inc|Ltd|Corp)\.)(?<! Co\.)(?<!SPDX-License-Identifier:)\s+|{LINE_END}(?:[^\p{{L}}\p{{N}}\r\n]*+{LINE_END})++(?![^\p{{L}}\p{{N}}\r\n]*+https?://)"
+SENTENCE_END = rf"(?<=[.!?:])(?<! v\.)(?!(?<= (?:Inc|Ltd|Corp|Co)\.)\s+\p{{Ll}})(?<!SPDX-License-Identifier:)\s+|{LINE_END}(?:[^\p{{L}}\p{{N}}\r\n]*+{LINE_END})++(?![^\p{{L}}\p{{N}}\r\n]*+https?://)"
 COMMENT_WORD = r"(?m)^[ \t]*(?:dnl|REM|rem)[ \t]"  # comment marks made of letters
 # Identifiers joined by AND, OR and WITH; what follows WITH is an exception and no licence.
 SPDX_LINE = r"SPDX-License-Identifier:[ \t]*(\(*[\w.+:-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+:-]+\)*)*)"

@@ -13,6 +13,7 @@ totals travel back along the bitmaps to the documents.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 import re
@@ -104,16 +105,19 @@ def _aligned(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int])
     Every stretch between two neighbouring token ends, of either kind, lies in one token of
     each, and every overlap is one such stretch.
     """
-    links, groups = array("Q"), []
+    links, groups, n = array("Q"), [], len(a)
     i = j = a_start = b_start = 0
     ahead = a_sizes[0] - b_sizes[0]  # bytes by which A's token ends later than B's
     while True:
         links.append(a[i] << 32 | b[j])
         if ahead == 0:
             i, j = i + 1, j + 1
-            groups.append(f"{a[a_start]}|{b[b_start]}" if i - a_start == j - b_start == 1 else f"{','.join(map(str, a[a_start:i]))}|{','.join(map(str, b[b_start:j]))}")
-            if i == len(a):
-                return i, j, len(groups), links.tobytes(), ";".join(groups)
+            if i - a_start == j - b_start == 1:
+                groups.append(f"{a[a_start]}|{b[b_start]}")
+            else:
+                groups.append(f"{str(a[a_start:i])[1:-1]}|{str(b[b_start:j])[1:-1]}")
+            if i == n:
+                return i, j, len(groups), links.tobytes(), ";".join(groups).replace(" ", "")
             a_start, b_start = i, j
             ahead = a_sizes[i] - b_sizes[j]
         elif ahead < 0:
@@ -219,6 +223,13 @@ def _aligned_blocks(docs: DataFrame, byte_level: bytes, pieces: bytes) -> DataFr
     models = docs.sparkSession.sparkContext.broadcast((byte_level, pieces))  # two vocabulary files
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gc.disable()  # nothing here refers to itself, and a collection would walk through all remembered words
+        try:
+            yield from aligned(batches)
+        finally:
+            gc.enable()
+
+    def aligned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, block = _aligner(*models.value), _Block()
         for part in slices(batches):
             texts = part.column(1).to_pylist()
