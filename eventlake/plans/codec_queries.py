@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.codec import encode_event, event_fields, is_corrupt, parse_event
 from eventlake.operators.backfill import orders_to_events
+from eventlake.operators.payloads import payload_fields
 from eventlake.schemas import EVENT_FIELDS
 from eventlake.session import new_work_dir
 from eventlake.sources.tables import read_table, table_path
@@ -41,6 +42,11 @@ def corrupt_payload_capture(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def payload_schema_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Fields and types that the topic's messages carry, and since when."""
+    return payload_fields(read_topic(spark, message_topic(tables)))
+
+
 def encode_events(spark: SparkSession, tables: str) -> DataFrame:
     """Per Bronze row: its event id and the JSON payload with all eight keys."""
     bronze = read_table(spark, tables, "bronze_order_events")
@@ -148,6 +154,25 @@ WHERE NOT is_object
                 OR (price_kind = 'VARCHAR' AND regexp_full_match(price_text, {_NUMERIC_TEXT_SQL}))))
 """
 
+PAYLOAD_SCHEMA_REPORT_SQL = f"""WITH {MESSAGE_DOCS_CTE},
+messages AS (SELECT row_number() OVER () AS id, "timestamp", doc FROM objs WHERE is_object),
+found AS (
+    SELECT m.id, m."timestamp", e.key AS field, any_value(CASE
+        WHEN e.type = 'VARCHAR' THEN 'string'
+        WHEN e.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CASE WHEN regexp_full_match(e.value::VARCHAR, '-?[0-9]+') THEN 'integer' ELSE 'decimal' END
+        ELSE lower(e.type) END) AS json_type
+    FROM messages m, json_each(m.doc) e GROUP BY ALL
+),
+expected AS (SELECT unnest({list(EVENT_FIELDS)}) AS field),
+missing AS (
+    SELECT m.id, m."timestamp", x.field, 'missing' AS json_type
+    FROM messages m CROSS JOIN expected x ANTI JOIN found f ON f.id = m.id AND f.field = x.field
+)
+SELECT field, json_type, count(*) AS n_messages, min("timestamp") AS first_seen, max("timestamp") AS last_seen,
+       field IN (SELECT field FROM expected) AS is_expected
+FROM (FROM found UNION ALL FROM missing) GROUP BY field, json_type
+"""
+
 TOPIC_SCAN_SQL = """
 SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType" FROM order_event_messages
 """

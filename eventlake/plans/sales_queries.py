@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.timeparse import utc_day
+from eventlake.operators.products import bought_together, forecast_demand
+from eventlake.operators.summary import item_events
 from eventlake.schemas import ITEM_EVENT
 from eventlake.sources.tables import read_table
 
@@ -33,6 +35,16 @@ def product_daily_sales(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def products_bought_together(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of products that at least two orders hold, and how much more often than by chance."""
+    return bought_together(item_events(read_table(spark, tables, "silver_order_events")))
+
+
+def product_demand_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Units that each product is expected to sell on each of the next seven days."""
+    return forecast_demand(item_events(read_table(spark, tables, "silver_order_events")))
+
+
 CUSTOMER_TOTALS_SQL = """
 SELECT customer_id, customer_id = 'CUST-0' AS is_guest, count(*) AS n_orders,
        CAST(sum(total_items) AS BIGINT) AS total_items, CAST(sum(total_amount) AS DECIMAL(38,2)) AS total_amount
@@ -44,3 +56,16 @@ SELECT CAST(event_timestamp AT TIME ZONE 'UTC' AS DATE) AS sale_date, product_id
        CAST(sum(quantity) AS BIGINT) AS total_items, CAST(sum(line_amount) AS DECIMAL(38,2)) AS total_amount
 FROM silver_order_events WHERE event_type = 'order_item_added' GROUP BY ALL
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT order_id, product_id FROM silver_order_events WHERE event_type = 'order_item_added' AND product_id <> ''),
+holders AS (SELECT product_id, count(*) AS n FROM held GROUP BY product_id),
+pairs AS (
+    SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS n_orders
+    FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id
+    GROUP BY ALL HAVING count(*) > 1
+)
+SELECT product_a, product_b, n_orders, a.n AS n_orders_a, b.n AS n_orders_b,
+       n_orders::DOUBLE * (SELECT count(DISTINCT order_id) FROM held) / (a.n::DOUBLE * b.n) AS lift
+FROM pairs JOIN holders a ON a.product_id = product_a JOIN holders b ON b.product_id = product_b
+"""
