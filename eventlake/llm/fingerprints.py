@@ -2,9 +2,9 @@
 
 A text's shingles are its runs of 16 bytes. The sketch keeps every shingle hash
 below a fixed fraction of the hash range, so two sketches of very different texts
-stay comparable and the sketch of several texts is the union of theirs. Texts with
-few hashes below the threshold keep their 64 smallest instead; the largest of these
-is then the text's threshold. Likeness and containment compare two sketches below
+stay comparable and the sketch of several texts is the union of theirs. Only very short
+texts, of about 500 bytes or less, have too few hashes below the threshold. They keep their
+64 smallest instead; the largest of these is then the text's threshold. Likeness and containment compare two sketches below
 the lower of their thresholds.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from eventlake.llm.common import mix, read, saved, slices
 
 SHINGLE_BYTES = 16
-KEPT_FRACTION = 32  # one hash in so many
+KEPT_FRACTION = 8  # one hash in so many
 THRESHOLD = (1 << 32) // KEPT_FRACTION
 LEAST_KEPT = 64
 BYTES_AT_ONCE = 1 << 18
