@@ -53,8 +53,8 @@ def _validators_agree() -> Column:
 def resolve_revisits(captures: DataFrame, period_seconds: int = PERIOD_SECONDS) -> DataFrame:
     """One row per revisit: capture_id, url, captured_at, outcome, source_id, status, headers, content.
 
-    ``captures`` has capture_id (unique), url, captured_at, kind ('response' or 'revisit'),
-    status, headers and content. The outcome is 'resolved', 'changed' if the validators of
+    ``captures`` has capture_id, url, captured_at, kind ('response' or 'revisit'), status,
+    headers and content. Rows with the same capture_id and kind are copies and count once. The outcome is 'resolved', 'changed' if the validators of
     revisit and response differ, or 'missing' if no response is earlier; only resolved
     revisits have source_id, status and content, the others keep their own headers. A
     revisit without validators is trusted. Of responses at the same time the largest
@@ -79,10 +79,10 @@ def resolve_revisits(captures: DataFrame, period_seconds: int = PERIOD_SECONDS)
     within = usable.withColumn("within", F.last(source, ignorenulls=True).over(before)).where("not full")
     matched = within.join(carried, ["page", "period"]).withColumn("source", F.coalesce("within", "carried"))
     outcome = F.when(F.col("source").isNull(), "missing").when(_validators_agree(), "resolved").otherwise("changed")
-    matched = saved(matched.select("capture_id", outcome.alias("outcome"), F.when(outcome == "resolved", F.col("source.capture_id")).alias("source_id")), "revisit-matches")
+    matched = saved(matched.select("capture_id", outcome.alias("outcome"), F.when(outcome == "resolved", F.col("source.capture_id")).alias("source_id")).dropDuplicates(["capture_id"]), "revisit-matches")
 
-    revisits = rows.where("not full").select("capture_id", "url", "captured_at", F.col("headers").alias("own")).join(matched, "capture_id", "left")
-    responses = captures.where("kind = 'response'").select(F.col("capture_id").alias("source_id"), "status", headers.alias("theirs"), "content")
+    revisits = rows.where("not full").dropDuplicates(["capture_id"]).select("capture_id", "url", "captured_at", F.col("headers").alias("own")).join(matched, "capture_id", "left")
+    responses = captures.where("kind = 'response'").dropDuplicates(["capture_id"]).select(F.col("capture_id").alias("source_id"), "status", headers.alias("theirs"), "content")
     merged = F.when(F.col("theirs").isNotNull(), merge_headers(F.col("theirs"), F.col("own"))).otherwise(F.col("own"))
     return revisits.join(responses, "source_id", "left").select(
         "capture_id", "url", "captured_at", F.coalesce("outcome", F.lit("missing")).alias("outcome"), "source_id", "status", merged.alias("headers"), "content"
