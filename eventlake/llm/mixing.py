@@ -3,7 +3,9 @@
 Each source gets a target number of words. A source whose target is 2.4 times its
 size takes every document twice and fills the rest, 0.4 of its words, with a random
 sample: documents are ranked by the odds of a random number divided by the odds of
-being included (Pareto order sampling) and the first ones that fit are taken.
+being included (Pareto order sampling) and the first ones that fit are taken. These
+odds fall with the square root of a document's length: the mix then holds more different
+documents, and a few very long ones cannot use up what a source may give.
 
 Ranks are counted in fine bins first. Only the bin in which a source reaches its
 target is sorted, so a source that holds most documents is never gathered in one task.
@@ -21,7 +23,7 @@ LAST_PICKS = 3
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_repeats: float = 3) -> DataFrame:
-    """One row per source: source, number, source_size, target.
+    """One row per source: source, number, source_size, mean_size, target.
 
     Sources in code-point order, NULL last, weigh ``weights``, repeating. Together
     they get as many words as exist. No target exceeds ``most_repeats`` times the
@@ -32,7 +34,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), mos
     # One row per source: these windows see no documents.
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (F.col("number") % len(weights) + 1).cast("int"))
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg("size").alias("mean_size"))
     sources = sources.withColumn("number", F.row_number().over(by_name) - 1).withColumn("weight", weight)
     sources = sources.withColumn("limit", F.col("source_size") * F.lit(float(most_repeats)))
     sources = sources.withColumn("reached", F.col("limit") / F.col("weight"))
@@ -44,7 +46,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), mos
     sources = sources.withColumn("level", level)
     first = F.min(F.when(F.col("level") <= F.col("reached"), F.struct("reached", "number", "level"))).over(everything)
     target = F.least(F.col("limit"), F.coalesce(first["level"] * F.col("weight"), F.col("limit")))
-    return sources.select("source", "number", "source_size", target.alias("target"))
+    return sources.select("source", "number", "source_size", "mean_size", target.alias("target"))
 
 
 def _odds(p: Column) -> Column:
@@ -68,7 +70,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_re
     ratio = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     sources = sources.withColumn("whole", F.floor(ratio)).withColumn("share", ratio - F.floor(ratio))
     drawn = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / float(1 << 52)
-    rank = _odds(drawn) / _odds(F.col("share"))
+    inclusion = _odds(F.col("share")) * F.sqrt(F.col("mean_size") / F.greatest("size", F.lit(1)))
+    rank = _odds(drawn) / inclusion
     ranked = sizes.join(sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name")
     ranked = ranked.withColumn("rank", F.when(F.col("share") > 0, rank))
     ranked = ranked.withColumn("bin", F.floor(F.col("rank") / (1 + F.col("rank")) * RANK_BINS))

@@ -92,6 +92,13 @@ def test_mix_reaches_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_prefers_shorter_documents(spark):
+    docs = spark.range(4000).selectExpr("id as doc_id", "repeat('w ', if(id % 2 = 0, 10, 90)) as text", "if(id < 2000, 'a', 'b') as source")
+    taken = mixing.mix_sources(docs).where("source = 'a'").groupBy("size").agg(F.avg("copies").alias("share")).collect()
+    share = {r["size"]: r["share"] for r in taken}
+    assert 0.5 < share[90] < 0.8 < share[10] < 1
+
+
 def test_decontamination_finds_items_in_any_case(spark):
     item = "Which of these seven planets has the largest number of known moons today"
     other = "A train leaves the old station at noon and travels north for two hours"
@@ -167,6 +174,8 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert found == {3: ("resolved", 1, "old"), 4: ("resolved", 2, "new"), 5: ("changed", None, None), 6: ("missing", None, None), 7: ("missing", None, None)}
     headers = {r.capture_id: r.headers for r in revisits.resolve_revisits(captures).collect()}
     assert headers[3] == {"etag": '"1"', "type": "t", "date": "d3"}
+    assert revisits.resolve_revisits(captures.union(captures)).count() == len(found)
+    assert revisits.resolve_revisits(captures.limit(0)).count() == 0
 
 
 def test_monotone_code_round_trip():
