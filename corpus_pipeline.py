@@ -33,7 +33,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents of the mix, with the number of times it repeats each in ``copies``."""
+    """Documents of the mix, with the number of times it repeats each in ``copies``, which replaces a column of that name."""
     copies = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
     return docs.drop("copies").join(copies, "doc_id")
 
