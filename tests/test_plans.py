@@ -28,6 +28,13 @@ def test_dedup_limits_each_key_before_the_shuffle(spark, data_root):
     assert above and above[0].rstrip().endswith("Final")
 
 
+def test_quarantine_dedup_reads_its_input_once(spark, data_root):
+    bronze = read_table(spark, f"{data_root}/sf0.01", "bronze_order_events")
+    plan = _plan(dedup.dedup_keep_null_keys(quality.invalid_events(bronze)))
+    assert plan.count("FileScan") == 1
+    assert plan.count("WindowGroupLimit") == 2
+
+
 def test_order_summary_aggregates_partially_before_the_shuffle(spark, data_root):
     silver = read_table(spark, f"{data_root}/sf0.01", "silver_order_events")
     plan = _plan(summary.order_summary(silver))
