@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from eventlake.llm.decontamination import find_benchmark_items, rarest_shingles
+from pyspark.sql import functions as F
+
+from eventlake.llm.decontamination import find_benchmark_items, placed_shingles, plain_words, rarest_shingles
+from eventlake.llm.decontamination import shingles as shingle_hashes
 
 
 def shingles(words):
@@ -61,3 +64,14 @@ def test_shared_phrase_places_no_windows(spark):
     rarest = rarest_shingles(items, 0.8)
     assert rarest.where("shingle < 6").count() == 0
     assert rarest.count() == 49 * 3
+
+
+def test_placed_shingles_have_the_hashes_of_the_items_and_are_compiled(spark):
+    texts = ["one two three four five", "One, two; THREE four five six seven", "la " * 40, "Grüße aus Köln, 東京 und Łódź 2024", "one two three four", "", " ... ", None]
+    docs = spark.createDataFrame([*enumerate(texts), (1, texts[0])], "doc_id long, text string")
+    placed = placed_shingles(docs)
+    expected = docs.select("doc_id", F.posexplode(shingle_hashes(plain_words(F.col("text")))))
+    assert sorted(map(tuple, placed.collect())) == sorted(map(tuple, expected.collect()))
+    assert {r.doc_id for r in placed.collect()} == {0, 1, 2, 3}
+    plan = placed._jdf.queryExecution().executedPlan().toString()
+    assert "lambdafunction" not in plan and plan.count("regexp_replace") == 1
